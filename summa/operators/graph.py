@@ -46,6 +46,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
 
     Isolated ``nodes`` (given separately) form components of their own.
     """
+    checkpoint_dir(edges.sparkSession)
+    edges = edges.select("src", "dst").checkpoint()
     ends = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
     if nodes is not None:
         ends = ends.union(nodes.select("node"))
