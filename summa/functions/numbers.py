@@ -45,16 +45,16 @@ def format_float(x: Column | str) -> Column:
 
     The result is plain notation with at least one fraction digit
     (``7.5``, ``8.333333``, ``10.0``, ``10000000.0``).  The value is rounded
-    to 1, 2, ... fraction digits and the first rounding that converts back to
+    half-to-even to 1, 2, ... fraction digits and the first rounding that converts back to
     the same float is printed.  NaN and infinities print as Spark does.
     """
     x = _col(x).cast("float")
     d = x.cast("double")
     printed = None
     for digits in range(_MAX_FRACTION_DIGITS, 0, -1):
-        rounded = F.round(d, digits)
+        rounded = F.bround(d, digits)
         text = rounded.cast(f"decimal(38,{digits})").cast("string")
         fits = rounded.cast("float") == x
         printed = F.when(fits, text) if printed is None else F.when(fits, text).otherwise(printed)
-    special = F.isnan(x) | (F.abs(d) >= 1e20) | F.isnull(x)
+    special = F.isnan(x) | (F.abs(d) >= 1e20) | F.isnull(x) | (x == 0)
     return F.when(special, x.cast("string")).otherwise(F.coalesce(printed, x.cast("string")))

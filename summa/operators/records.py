@@ -60,8 +60,8 @@ def cast_mark_strict(entries: DataFrame, where: Column | None = None) -> DataFra
     An entry fails when it has no mark piece or its trimmed mark text is not a
     floating-point literal (sign, digits, fraction, exponent, NaN, Infinity).
     The error names the entry and, when given, its location ``where``.  The
-    check is an expression, so it raises whatever the ANSI setting is, and
-    only when an action evaluates the column.
+    check is a filter, so every action over the result evaluates it (even a
+    count that needs no mark), and it raises whatever the ANSI setting is.
     """
     entry_text = F.coalesce(F.col("entry"), F.lit(""))
     location = F.lit("") if where is None else F.concat(F.lit(" at "), where)
@@ -75,8 +75,8 @@ def cast_mark_strict(entries: DataFrame, where: Column | None = None) -> DataFra
         F.lit(": "),
         F.when(missing, F.lit(MISSING_MARK)).otherwise(F.lit(BAD_MARK)),
     )
-    mark = F.when(missing | bad, F.raise_error(message).cast("float")).otherwise(to_float("mark_text"))
-    return entries.withColumn("mark", mark)
+    checked = entries.where(F.when(missing | bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
+    return checked.withColumn("mark", to_float("mark_text"))
 
 
 def cast_mark(entries: DataFrame) -> DataFrame:
