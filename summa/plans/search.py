@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from summa.functions.text import fold_case, phrase_terms, split_on_spaces
 from summa.operators.index import term_frequency as term_frequency_of
 from summa.operators.tokens import tokenize
+from summa.plans.text_index import documents_with_tokens
 from summa.sources.search_log import distinct_searches, read_search_log, search_terms
 from summa.sources.text_lines import document_lines, read_text_lines
 
@@ -50,7 +51,7 @@ def search_all_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_ranked_top10(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """``(query_id, rank, doc, score)``: the ``k`` best documents by summed tf-idf of the query terms."""
     freq = folded_frequency(spark, tables_dir)
-    n_docs = freq.select(F.count_distinct("doc")).first()[0]
+    n_docs = documents_with_tokens(spark, tables_dir)
     dfs = freq.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     weights = freq.join(dfs, "term").select(
         "term", "doc", (F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("df"))).alias("w")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from summa.functions.text import fold_case, split_on_spaces
+from summa.functions.text import base_name, fold_case, is_hidden, split_on_spaces
 from summa.operators.index import (
     collect_postings,
     document_frequency as document_frequency_of,
@@ -27,7 +27,7 @@ from summa.operators.sinks import check_no_overlap, sink_key_value, write_table
 from summa.operators.tokens import fold_lines, tokenize, tokenize_with_positions
 from summa.sources.files import scan_file_name
 from summa.sources.text_lines import clean_text_lines as clean_lines_of
-from summa.sources.text_lines import document_lines, read_text_lines
+from summa.sources.text_lines import document_lines, read_text_lines, visible_lines
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,6 +111,17 @@ def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return document_frequency_of(_freq(spark, tables_dir))
 
 
+def documents_with_tokens(spark: SparkSession, tables_dir: str) -> int:
+    """Number of documents holding at least one token.
+
+    A line yields a token unless it is made only of spaces, so this needs
+    neither deduplication nor splitting: one small job over two columns.
+    """
+    lines = visible_lines(read_text_lines(spark, tables_dir, ["path", "line"]))
+    has_token = (F.col("line") == "") | (F.rtrim(F.col("line"), F.lit(" ")) != "")
+    return lines.where(has_token).select(F.count_distinct(base_name("path"))).first()[0]
+
+
 def tf_idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(term, doc, tf, idf, weight)`` with ``idf = ln(N / df)`` and ``weight = tf * idf``.
 
@@ -119,7 +130,7 @@ def tf_idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     the term.
     """
     freq = _freq(spark, tables_dir)
-    n_docs = freq.select(F.count_distinct("doc")).first()[0]
+    n_docs = documents_with_tokens(spark, tables_dir)
     df = freq.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(F.lit(float(n_docs)) / F.col("df"))
     return freq.join(df, "term").select("term", "doc", "tf", idf.alias("idf"), (F.col("tf") * idf).alias("weight"))
@@ -185,8 +196,6 @@ def document_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def base_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(doc, files, lines, first_path, last_path)`` for base names held by several files."""
-    from summa.functions.text import base_name, is_hidden
-
     rows = read_text_lines(spark, tables_dir, ["path", "byte_offset"]).where(~is_hidden("path"))
     per_path = rows.groupBy("path").agg(F.count_distinct("byte_offset").alias("lines"))
     by_name = per_path.groupBy(base_name("path").alias("doc")).agg(

@@ -18,6 +18,9 @@ def read_course_lines(spark: SparkSession, tables_dir: str, columns: list[str] |
 
 
 def record_lines(course_lines: DataFrame) -> DataFrame:
-    """``(path, byte_offset, line)``: one row per distinct visible record line."""
-    lines = course_lines.select("path", "byte_offset", "line").where(~is_hidden("path"))
-    return lines.dropDuplicates(["path", "byte_offset"])
+    """``(path, byte_offset, line)``: one row per distinct visible record line.
+
+    Rows sharing ``(path, byte_offset)`` are whole copies, so a hash
+    ``distinct`` over the three columns collapses them.
+    """
+    return course_lines.select("path", "byte_offset", "line").where(~is_hidden("path")).distinct()

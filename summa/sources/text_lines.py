@@ -27,9 +27,10 @@ def visible_lines(text_lines: DataFrame) -> DataFrame:
 def document_lines(text_lines: DataFrame) -> DataFrame:
     """One row per distinct visible line: ``path, byte_offset, doc, line``.
 
-    Copies of a line are collapsed with a partial (map-side) deduplication
-    before the shuffle on ``(path, byte_offset)``; a leading U+FEFF is dropped
-    from the first line of each file.
+    Copies of a line are collapsed on ``(path, byte_offset)`` with a partial
+    (map-side) step before the shuffle, so a file read twice costs little
+    more than once.  A leading U+FEFF is dropped from the first line of each
+    file.
     """
     lines = visible_lines(text_lines.select("path", "byte_offset", "line"))
     lines = lines.dropDuplicates(["path", "byte_offset"])
