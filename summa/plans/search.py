@@ -33,19 +33,35 @@ def folded_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return term_frequency_of(tokenize(_folded_lines(spark, tables_dir).select("doc", "line"), keep=["doc"]))
 
 
-def _matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(query_id, doc, matched, matched_tf, n_terms)``: per search and document, the query terms it holds."""
-    terms = search_terms(_searches(spark, tables_dir))
-    hits = terms.join(folded_frequency(spark, tables_dir), "term")
-    return hits.groupBy("query_id", "doc", "n_terms").agg(
+def search_all_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(query_id, doc, matched_tf)`` for documents containing every term of a search.
+
+    Searches with the same term set are answered once.  A document holding
+    every term holds the set's rarest term, so candidates are the postings
+    of that term only; each candidate is then checked against the other
+    terms with an equi-join on ``(term, doc)``.  Work follows the rarest
+    term's postings instead of those of the most common one.
+    """
+    searches = _searches(spark, tables_dir).where(F.size("terms") > 0)
+    searches = searches.select("query_id", F.array_sort("terms").alias("term_set"))
+    sets = searches.select("term_set").distinct()
+    set_terms = sets.select("term_set", F.size("term_set").alias("n_terms"), F.explode("term_set").alias("term"))
+    freq = folded_frequency(spark, tables_dir)
+    dfs = freq.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    rarest = (
+        set_terms.join(dfs, "term", "left")
+        .groupBy("term_set", "n_terms")
+        .agg(F.min(F.struct(F.coalesce("df", F.lit(0)).alias("df"), F.col("term"))).alias("r"))
+        .where(F.col("r.df") > 0)
+        .select("term_set", "n_terms", F.col("r.term").alias("term"))
+    )
+    candidates = rarest.join(freq, "term").select("term_set", "n_terms", "doc")
+    checks = candidates.join(set_terms.select("term_set", "term"), "term_set")
+    hits = checks.join(freq, ["term", "doc"]).groupBy("term_set", "n_terms", "doc").agg(
         F.count(F.lit(1)).alias("matched"), F.sum("tf").alias("matched_tf")
     )
-
-
-def search_all_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(query_id, doc, matched_tf)`` for documents containing every term of a search."""
-    matches = _matches(spark, tables_dir)
-    return matches.where(F.col("matched") == F.col("n_terms")).select("query_id", "doc", "matched_tf")
+    answers = hits.where(F.col("matched") == F.col("n_terms")).select("term_set", "doc", "matched_tf")
+    return searches.join(answers, "term_set").select("query_id", "doc", "matched_tf")
 
 
 def search_ranked_top10(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
