@@ -281,10 +281,9 @@ def tf_idf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(doc_id, term, w)``: unit-length tf-idf weights of live documents (empty term excluded)."""
     freq = long_index(_live(spark, tables_dir)).where(F.col("term") != "")
     n_docs = freq.select(F.count_distinct("doc_id")).first()[0]
-    dfs = freq.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    weighted = freq.join(dfs, "term").select(
-        "doc_id", "term", (F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("df"))).alias("w")
-    ).where(F.col("w") != 0)
+    df = F.count(F.lit(1)).over(Window.partitionBy("term"))
+    weighted = freq.select("doc_id", "term", (F.col("tf") * F.log(F.lit(float(n_docs)) / df)).alias("w"))
+    weighted = weighted.where(F.col("w") != 0)
     norms = weighted.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
     return weighted.join(norms, "doc_id").select("doc_id", "term", (F.col("w") / F.col("norm")).alias("w"))
 

@@ -64,20 +64,37 @@ def search_all_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return searches.join(answers, "term_set").select("query_id", "doc", "matched_tf")
 
 
-def search_ranked_top10(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """``(query_id, rank, doc, score)``: the ``k`` best documents by summed tf-idf of the query terms."""
+def term_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(term, doc, w)`` with ``w = tf * ln(N / df)`` over the folded index.
+
+    The document frequency is a count over a window on the term, so the
+    index is computed once instead of once for the weights and once for the
+    frequencies.
+    """
     freq = folded_frequency(spark, tables_dir)
     n_docs = documents_with_tokens(spark, tables_dir)
-    dfs = freq.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    weights = freq.join(dfs, "term").select(
-        "term", "doc", (F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("df"))).alias("w")
+    df = F.count(F.lit(1)).over(Window.partitionBy("term"))
+    return freq.select("term", "doc", (F.col("tf") * F.log(F.lit(float(n_docs)) / df)).alias("w"))
+
+
+def search_ranked_top10(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """``(query_id, rank, doc, score)``: the ``k`` best documents by summed tf-idf of the query terms.
+
+    Searches with the same term set are scored once, keyed by a 64-bit hash
+    of the sorted set; the ``row_number`` filter keeps ``k`` rows per set
+    before the shuffle.  Scores equal up to rounding error tie, and ties go
+    to the smaller doc.
+    """
+    searches = _searches(spark, tables_dir).where(F.size("terms") > 0)
+    searches = searches.select("query_id", F.array_sort("terms").alias("term_set"))
+    searches = searches.withColumn("set_id", F.xxhash64("term_set"))
+    set_terms = searches.select("set_id", "term_set").distinct().select("set_id", F.explode("term_set").alias("term"))
+    scores = set_terms.join(term_weights(spark, tables_dir), "term").groupBy("set_id", "doc").agg(
+        F.sum("w").alias("score")
     )
-    terms = search_terms(_searches(spark, tables_dir))
-    scores = terms.join(weights, "term").groupBy("query_id", "doc").agg(F.sum("w").alias("score"))
-    # Scores equal up to rounding error tie, and ties go to the smaller doc.
-    order = Window.partitionBy("query_id").orderBy(F.round("score", 9).desc(), F.col("doc"))
+    order = Window.partitionBy("set_id").orderBy(F.round("score", 9).desc(), F.col("doc"))
     ranked = scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "doc", "score")
+    return searches.join(ranked, "set_id").select("query_id", F.col("rank").cast("int").alias("rank"), "doc", "score")
 
 
 def zero_result_searches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -126,14 +126,14 @@ def tf_idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(term, doc, tf, idf, weight)`` with ``idf = ln(N / df)`` and ``weight = tf * idf``.
 
     N, the number of documents with at least one token, is one scalar
-    computed by a small job; df comes from an aggregation joined back on
-    the term.
+    computed by a small job; df is a count over a window on the term, so
+    the long-form index is computed once.
     """
     freq = _freq(spark, tables_dir)
     n_docs = documents_with_tokens(spark, tables_dir)
-    df = freq.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = F.log(F.lit(float(n_docs)) / F.col("df"))
-    return freq.join(df, "term").select("term", "doc", "tf", idf.alias("idf"), (F.col("tf") * idf).alias("weight"))
+    df = F.count(F.lit(1)).over(Window.partitionBy("term"))
+    with_idf = freq.withColumn("idf", F.log(F.lit(float(n_docs)) / df))
+    return with_idf.select("term", "doc", "tf", "idf", (F.col("tf") * F.col("idf")).alias("weight"))
 
 
 def top_terms_per_document(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
