@@ -101,6 +101,11 @@ def course_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _marks(spark, tables_dir)
 
 
+def write_course_marks(spark: SparkSession, tables_dir: str, output_path: str) -> None:
+    """Store the typed marks as a Parquet table."""
+    write_table(course_marks(spark, tables_dir), output_path)
+
+
 def course_entry_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(path, byte_offset, position, entry, reason)`` for every malformed entry."""
     entries = course_entries(read_course_lines(spark, tables_dir, ["path", "byte_offset", "line"]))
