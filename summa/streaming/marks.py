@@ -10,8 +10,11 @@ mark.  Both are keyed tables updated bucket by bucket
 (:mod:`summa.operators.merge`); progress lives in the streaming
 checkpoint, and a replayed batch rewrites the same rows.
 
-Student averages are kept as per-student counts and sums adjusted by the
-difference between each pair's old and new mark, in a third keyed table.
+Student averages are kept in a third keyed table: after the marks are
+merged, the count and sum of every student seen in the batch are
+recomputed from the marks table, which is bucketed by student so that only
+those students' buckets are read.  Recomputing from the merged marks (rather
+than adding differences) keeps a replayed batch from counting twice.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from summa.operators.merge import read_keyed, upsert
+from summa.operators.merge import bucket_column, read_buckets, read_keyed, upsert
 from summa.sources.mark_events import valid_events, winning_events
 
 PAIR = ["course", "student"]
@@ -69,40 +72,38 @@ def merge_feed_batch(spark: SparkSession, store_path: str, batch: DataFrame, kee
     )
     marks = read_keyed(spark, marks_path, MARKS_SCHEMA, PAIR)
     retractions = read_keyed(spark, retractions_path, RETRACTIONS_SCHEMA, PAIR)
-    stored = marks.select(*PAIR, "event_time", "event_id", F.col("mark").alias("old_mark")).unionByName(
-        retractions.select(*PAIR, "event_time", "event_id", F.lit(None).cast("float").alias("old_mark"))
+    stored = (
+        marks.select(*PAIR, "event_time", "event_id")
+        .unionByName(retractions.select(*PAIR, "event_time", "event_id"))
+        .groupBy(*PAIR)
+        .agg(F.max(F.struct("event_time", "event_id")).alias("stored"))
     )
     joined = candidates.join(stored, PAIR, "left")
-    newer = F.col("event_time").isNull() | (F.struct("c_time", "c_id") > F.struct("event_time", "event_id"))
+    newer = F.col("stored").isNull() | (F.struct("c_time", "c_id") > F.col("stored"))
     winners = joined.where(newer).checkpoint()
     sets = winners.where(F.col("op") == "set")
     retracts = winners.where(F.col("op") == "retract")
-    if keep_averages:
-        old = winners.where(F.col("old_mark").isNotNull()).select(
-            "student", F.lit(-1).alias("dn"), (-F.col("old_mark").cast("double")).alias("dsum")
-        )
-        new = sets.select("student", F.lit(1).alias("dn"), F.col("mark").cast("double").alias("dsum"))
-        delta = old.unionByName(new).groupBy("student").agg(F.sum("dn").alias("dn"), F.sum("dsum").alias("dsum"))
-        current = read_keyed(spark, students_path, STUDENTS_SCHEMA, ["student"])
-        updated = delta.join(current, "student", "left").select(
-            "student",
-            (F.coalesce("n", F.lit(0)) + F.col("dn")).cast("bigint").alias("n"),
-            (F.coalesce("total", F.lit(0.0)) + F.col("dsum")).alias("total"),
-        ).checkpoint()
-        upsert(
-            spark, students_path, STUDENTS_SCHEMA, ["student"],
-            updated.where(F.col("n") > 0), deletes=updated.where(F.col("n") <= 0).select("student"),
-        )
     upsert(
         spark, marks_path, MARKS_SCHEMA, PAIR,
         sets.select(*PAIR, "mark_text", "mark", F.col("c_id").alias("event_id"), F.col("c_time").alias("event_time")),
         deletes=retracts.select(*PAIR),
+        bucket_by=["student"],
     )
     upsert(
         spark, retractions_path, RETRACTIONS_SCHEMA, PAIR,
         retracts.select(*PAIR, F.col("c_id").alias("event_id"), F.col("c_time").alias("event_time")),
         deletes=sets.select(*PAIR),
     )
+    if keep_averages:
+        touched = candidates.select("student").distinct().withColumn("bucket", bucket_column(["student"], 64))
+        their_marks = read_buckets(spark, marks_path, MARKS_SCHEMA, PAIR, touched).join(
+            touched.select("student"), "student"
+        )
+        totals = their_marks.groupBy("student").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.col("mark").cast("double")).alias("total")
+        )
+        gone = touched.select("student").join(totals, "student", "left_anti")
+        upsert(spark, students_path, STUDENTS_SCHEMA, ["student"], totals, deletes=gone)
 
 
 def start_marks_merge(
