@@ -149,24 +149,27 @@ def query_term_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _deletion_variants(term: str, max_edits: int):
-    """All strings made by deleting up to ``max_edits`` code points of ``term`` (the term included)."""
-    t = F.col(term)
-
-    def deletions(s):
-        return F.transform(
-            F.sequence(F.lit(1), F.length(s)),
-            lambda i: F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, F.length(s))),
-        )
+def _deletions(s):
+    """Strings made by deleting one code point of ``s``."""
+    return F.transform(
+        F.sequence(F.lit(1), F.length(s)),
+        lambda i: F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, F.length(s))),
+    )
+
 
-    variants = F.array(t)
-    level = F.array(t)
+def deletion_variants(df: DataFrame, term_col: str, max_edits: int) -> DataFrame:
+    """Add ``variant`` rows: every string reachable from the term by up to ``max_edits`` deletions.
+
+    Each level is projected as its own column before the next is derived
+    from it, so no level is computed twice.
+    """
+    out = df.withColumn("_level", F.array(F.col(term_col))).withColumn("_all", F.col("_level"))
     for _ in range(max_edits):
-        level = F.array_distinct(
-            F.flatten(F.transform(level, lambda s: F.when(F.length(s) > 0, deletions(s)).otherwise(F.array())))
+        nxt = F.array_distinct(
+            F.flatten(F.transform("_level", lambda s: F.when(F.length(s) > 0, _deletions(s)).otherwise(F.array())))
         )
-        variants = F.concat(variants, level)
-    return F.array_distinct(variants)
+        out = out.withColumn("_level", nxt).withColumn("_all", F.concat("_all", "_level"))
+    return out.select(*df.columns, F.explode(F.array_distinct("_all")).alias("variant"))
 
 
 def spelling_suggestions(spark: SparkSession, tables_dir: str, max_distance: int = 2) -> DataFrame:
@@ -181,8 +184,8 @@ def spelling_suggestions(spark: SparkSession, tables_dir: str, max_distance: int
     vocab = folded_frequency(spark, tables_dir).where(F.col("term") != "").groupBy("term").agg(F.sum("tf").alias("cf"))
     asked = search_terms(_searches(spark, tables_dir)).select("term").distinct()
     unknown = asked.join(vocab, "term", "left_anti")
-    q = unknown.select("term", F.explode(_deletion_variants("term", max_distance)).alias("variant"))
-    v = vocab.select(F.col("term").alias("suggestion"), "cf", F.explode(_deletion_variants("term", max_distance)).alias("variant"))
+    q = deletion_variants(unknown.select("term"), "term", max_distance)
+    v = deletion_variants(vocab.select(F.col("term").alias("suggestion"), "cf"), "suggestion", max_distance)
     candidates = q.join(v, "variant").select("term", "suggestion", "cf").distinct()
     measured = candidates.withColumn("distance", F.levenshtein("term", "suggestion", max_distance)).where(
         (F.col("distance") >= 0) & (F.col("distance") <= max_distance)

@@ -159,13 +159,13 @@ def top_terms_corpus(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
 def document_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(doc, files, lines, bytes, tokens, empty_tokens, distinct_terms)`` per document."""
     lines = _lines(spark, tables_dir)
-    terms = split_on_spaces("line")
-    per_line = lines.select(
+    split = lines.select("doc", "path", F.octet_length("line").alias("bytes"), split_on_spaces("line").alias("t"))
+    per_line = split.select(
         "doc",
         "path",
-        F.octet_length("line").alias("bytes"),
-        F.size(terms).alias("tokens"),
-        F.size(F.filter(terms, lambda t: t == "")).alias("empty_tokens"),
+        "bytes",
+        F.size("t").alias("tokens"),
+        F.size(F.filter("t", lambda t: t == "")).alias("empty_tokens"),
     )
     by_path = per_line.groupBy("doc", "path").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -216,15 +216,18 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(first, second, n, docs)``: adjacent non-empty term pairs within a line."""
-    terms = split_on_spaces("line")
-    n = F.size(terms)
-    pairs = F.when(
-        n >= 2,
-        F.transform(F.sequence(F.lit(0), n - 2), lambda i: F.struct(terms[i].alias("first"), terms[i + 1].alias("second"))),
-    ).otherwise(F.array())
-    bigrams = _lines(spark, tables_dir).select("doc", F.explode(pairs).alias("p"))
-    bigrams = bigrams.select("doc", "p.first", "p.second").where((F.col("first") != "") & (F.col("second") != ""))
+    """``(first, second, n, docs)``: adjacent non-empty term pairs within a line.
+
+    The term array is projected once and the pairs are read from it by
+    position, then counted per document before the final count per pair.
+    """
+    terms = _lines(spark, tables_dir).select("doc", split_on_spaces("line").alias("t"))
+    t = F.col("t")
+    pairs = F.arrays_zip(F.slice(t, 1, F.greatest(F.size(t) - 1, F.lit(0))), F.slice(t, 2, F.size(t)))
+    bigrams = terms.select("doc", F.explode(pairs).alias("p")).select(
+        "doc", F.col("p.0").alias("first"), F.col("p.1").alias("second")
+    )
+    bigrams = bigrams.where((F.col("first") != "") & (F.col("second") != ""))
     per_doc = bigrams.groupBy("first", "second", "doc").agg(F.count(F.lit(1)).alias("n"))
     return per_doc.groupBy("first", "second").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("docs"))
 
@@ -233,8 +236,13 @@ def term_cooccurrence(spark: SparkSession, tables_dir: str, min_lines: int = 5)
     """``(term_a, term_b, lines, docs)``: folded term pairs sharing at least ``min_lines`` lines.
 
     A pair can only reach ``min_lines`` lines if both of its terms do, so
-    terms in fewer lines are dropped (exactly) before pairs are formed; the
-    pairs of each line are then generated from its sorted set of kept terms.
+    terms in fewer lines are dropped (exactly) before pairs are formed.
+    Pairs are then generated per line from its sorted set of kept terms and
+    counted on 64-bit hashes of the terms and documents, which are far
+    cheaper to shuffle and group than strings; one small job first checks
+    that no two kept terms or documents share a hash, and the counting falls
+    back to the strings themselves if any do.  The pairs that reach the
+    threshold are mapped back to their terms at the end.
     """
     lines = _lines(spark, tables_dir)
     line_terms = lines.select(
@@ -244,20 +252,39 @@ def term_cooccurrence(spark: SparkSession, tables_dir: str, min_lines: int = 5)
         F.explode(F.array_distinct(F.filter(split_on_spaces(fold_case("line")), lambda t: t != ""))).alias("term"),
     )
     frequent = line_terms.groupBy("term").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_lines)
-    kept = line_terms.join(frequent.select("term"), "term", "left_semi")
-    sets = kept.groupBy("path", "byte_offset", "doc").agg(F.array_sort(F.collect_list("term")).alias("terms"))
-    t = F.col("terms")
-    size = F.size(t)
+    frequent = frequent.select("term", F.xxhash64("term").alias("h"))
+    docs = lines.select("doc").distinct().select("doc", F.xxhash64("doc").alias("dh"))
+    term_check = frequent.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("h").alias("k")).first()
+    doc_check = docs.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("dh").alias("k")).first()
+    hashed = term_check.n == term_check.k and doc_check.n == doc_check.k
+    term_key = F.xxhash64("term") if hashed else F.col("term")
+    doc_key = F.xxhash64("doc") if hashed else F.col("doc")
+    kept = line_terms.join(frequent.select("term"), "term", "left_semi").select(
+        "path", "byte_offset", doc_key.alias("d"), term_key.alias("k")
+    )
+    sets = kept.groupBy("path", "byte_offset", "d").agg(F.array_sort(F.collect_list("k")).alias("ks"))
+    ks = F.col("ks")
+    size = F.size(ks)
     pairs = F.flatten(
         F.transform(
             F.sequence(F.lit(0), size - 1),
-            lambda i: F.transform(F.slice(t, i + 2, size), lambda b: F.struct(t[i].alias("term_a"), b.alias("term_b"))),
+            lambda i: F.transform(F.slice(ks, i + 2, size), lambda b: F.struct(ks[i].alias("a"), b.alias("b"))),
+        )
+    )
+    pair_rows = sets.where(size >= 2).select("d", F.explode(pairs).alias("p")).select("d", "p.a", "p.b")
+    per_doc = pair_rows.groupBy("a", "b", "d").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_doc.groupBy("a", "b").agg(F.sum("n").alias("lines"), F.count(F.lit(1)).alias("docs"))
+    totals = totals.where(F.col("lines") >= min_lines)
+    if hashed:
+        names = frequent.select(F.col("h").alias("k"), "term")
+        totals = totals.join(names.withColumnRenamed("k", "a").withColumnRenamed("term", "x"), "a").join(
+            names.withColumnRenamed("k", "b").withColumnRenamed("term", "y"), "b"
         )
+    else:
+        totals = totals.withColumnRenamed("a", "x").withColumnRenamed("b", "y")
+    return totals.select(
+        F.least("x", "y").alias("term_a"), F.greatest("x", "y").alias("term_b"), "lines", "docs"
     )
-    pair_rows = sets.where(size >= 2).select("doc", F.explode(pairs).alias("p")).select("doc", "p.term_a", "p.term_b")
-    per_doc = pair_rows.groupBy("term_a", "term_b", "doc").agg(F.count(F.lit(1)).alias("n"))
-    totals = per_doc.groupBy("term_a", "term_b").agg(F.sum("n").alias("lines"), F.count(F.lit(1)).alias("docs"))
-    return totals.where(F.col("lines") >= min_lines)
 
 
 def clean_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
