@@ -264,20 +264,40 @@ def course_overlap(spark: SparkSession, tables_dir: str, min_shared: int = 3) ->
 
     Pairs come from a self-join of the distinct (student, course) rows on
     the student; a student enrolled in very many courses is a skewed join
-    key, which adaptive execution splits across tasks.
+    key, which adaptive execution splits across tasks.  Courses and
+    students are handled as 64-bit hashes while pairs are counted (one
+    small job checks that no two of them share a hash, else the strings
+    are used), and pairs that reach the threshold get their names back.
     """
     enrolled = _marks(spark, tables_dir).select("student", "course").distinct()
-    sizes = enrolled.groupBy("course").agg(F.count(F.lit(1)).alias("size"))
-    a = enrolled.select("student", F.col("course").alias("course_a"))
-    b = enrolled.select("student", F.col("course").alias("course_b"))
-    pairs = a.join(b, "student").where(F.col("course_a") < F.col("course_b"))
-    shared = pairs.groupBy("course_a", "course_b").agg(F.count(F.lit(1)).alias("shared"))
-    shared = shared.where(F.col("shared") >= min_shared)
-    size_a = sizes.select(F.col("course").alias("course_a"), F.col("size").alias("size_a"))
-    size_b = sizes.select(F.col("course").alias("course_b"), F.col("size").alias("size_b"))
-    joined = shared.join(size_a, "course_a").join(size_b, "course_b")
+    courses = enrolled.select("course").distinct().select("course", F.xxhash64("course").alias("h"))
+    students = enrolled.select("student").distinct().select(F.xxhash64("student").alias("h"))
+    c_check = courses.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("h").alias("k")).first()
+    s_check = students.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("h").alias("k")).first()
+    hashed = c_check.n == c_check.k and s_check.n == s_check.k
+    course_key = F.xxhash64("course") if hashed else F.col("course")
+    student_key = F.xxhash64("student") if hashed else F.col("student")
+    keyed = enrolled.select(student_key.alias("s"), course_key.alias("c"))
+    sizes = keyed.groupBy("c").agg(F.count(F.lit(1)).alias("size"))
+    a = keyed.select("s", F.col("c").alias("a"))
+    b = keyed.select("s", F.col("c").alias("b"))
+    pairs = a.join(b, "s").where(F.col("a") < F.col("b"))
+    shared = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= min_shared)
+    joined = shared.join(sizes.select(F.col("c").alias("a"), F.col("size").alias("size_a")), "a").join(
+        sizes.select(F.col("c").alias("b"), F.col("size").alias("size_b")), "b"
+    )
+    if hashed:
+        names = courses.select(F.col("h").alias("k"), F.col("course").alias("name"))
+        joined = joined.join(names.select(F.col("k").alias("a"), F.col("name").alias("x")), "a").join(
+            names.select(F.col("k").alias("b"), F.col("name").alias("y")), "b"
+        )
+    else:
+        joined = joined.withColumn("x", F.col("a")).withColumn("y", F.col("b"))
     union = F.col("size_a") + F.col("size_b") - F.col("shared")
-    return joined.select("course_a", "course_b", "shared", (F.col("shared") / union).alias("jaccard"))
+    return joined.select(
+        F.least("x", "y").alias("course_a"), F.greatest("x", "y").alias("course_b"), "shared",
+        (F.col("shared") / union).alias("jaccard"),
+    )
 
 
 def student_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
