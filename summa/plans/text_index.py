@@ -263,15 +263,9 @@ def term_cooccurrence(spark: SparkSession, tables_dir: str, min_lines: int = 5)
         "path", "byte_offset", doc_key.alias("d"), term_key.alias("k")
     )
     sets = kept.groupBy("path", "byte_offset", "d").agg(F.array_sort(F.collect_list("k")).alias("ks"))
-    ks = F.col("ks")
-    size = F.size(ks)
-    pairs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), size - 1),
-            lambda i: F.transform(F.slice(ks, i + 2, size), lambda b: F.struct(ks[i].alias("a"), b.alias("b"))),
-        )
-    )
-    pair_rows = sets.where(size >= 2).select("d", F.explode(pairs).alias("p")).select("d", "p.a", "p.b")
+    sets = sets.where(F.size("ks") >= 2)
+    firsts = sets.select("d", "ks", F.posexplode("ks").alias("i", "a"))
+    pair_rows = firsts.select("d", "a", F.explode(F.slice("ks", F.col("i") + 2, F.size("ks"))).alias("b"))
     per_doc = pair_rows.groupBy("a", "b", "d").agg(F.count(F.lit(1)).alias("n"))
     totals = per_doc.groupBy("a", "b").agg(F.sum("n").alias("lines"), F.count(F.lit(1)).alias("docs"))
     totals = totals.where(F.col("lines") >= min_lines)
