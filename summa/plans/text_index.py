@@ -15,14 +15,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from summa.functions.text import base_name, fold_case, is_hidden, split_on_spaces
-from summa.operators.index import (
-    collect_postings,
-    document_frequency as document_frequency_of,
-    index_lines,
-    render_index,
-    sort_by_key,
-    term_frequency as term_frequency_of,
-)
+from summa.operators.index import document_frequency as document_frequency_of
+from summa.operators.index import index_lines
+from summa.operators.index import term_frequency as term_frequency_of
 from summa.operators.sinks import check_no_overlap, sink_key_value, write_table
 from summa.operators.tokens import fold_lines, tokenize, tokenize_with_positions
 from summa.sources.files import scan_file_name
