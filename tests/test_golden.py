@@ -1,7 +1,7 @@
-"""The two sample runs of the original jobs, from files to files.
+"""Two sample runs with known outputs, from files to files.
 
 Keys and row order must match exactly; list values are compared as
-multisets because the original jobs listed them in arrival order.
+multisets because the known outputs list them in arrival order.
 """
 
 import os
