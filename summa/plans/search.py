@@ -64,14 +64,19 @@ def search_all_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return searches.join(answers, "term_set").select("query_id", "doc", "matched_tf")
 
 
-def term_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+def term_weights(spark: SparkSession, tables_dir: str, terms: DataFrame | None = None) -> DataFrame:
     """``(term, doc, w)`` with ``w = tf * ln(N / df)`` over the folded index.
 
+    With ``terms`` given, only those terms are weighted; a term keeps all
+    its postings, so its document frequency is unchanged.
+
     The document frequency is a count over a window on the term, so the
     index is computed once instead of once for the weights and once for the
     frequencies.
     """
     freq = folded_frequency(spark, tables_dir)
+    if terms is not None:
+        freq = freq.join(terms.select("term").distinct(), "term", "left_semi")
     n_docs = documents_with_tokens(spark, tables_dir)
     df = F.count(F.lit(1)).over(Window.partitionBy("term"))
     return freq.select("term", "doc", (F.col("tf") * F.log(F.lit(float(n_docs)) / df)).alias("w"))
@@ -89,7 +94,8 @@ def search_ranked_top10(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     searches = searches.select("query_id", F.array_sort("terms").alias("term_set"))
     searches = searches.withColumn("set_id", F.xxhash64("term_set"))
     set_terms = searches.select("set_id", "term_set").distinct().select("set_id", F.explode("term_set").alias("term"))
-    scores = set_terms.join(term_weights(spark, tables_dir), "term").groupBy("set_id", "doc").agg(
+    weights = term_weights(spark, tables_dir, set_terms)
+    scores = set_terms.join(weights, "term").groupBy("set_id", "doc").agg(
         F.sum("w").alias("score")
     )
     order = Window.partitionBy("set_id").orderBy(F.round("score", 9).desc(), F.col("doc"))
