@@ -1,55 +1,58 @@
-"""Connected components by iterative minimum-label propagation on DataFrames."""
+"""Connected components by alternating large-star and small-star steps on DataFrames."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from summa.session import checkpoint_dir
+from summa.session import StoredTable
 
 
-def propagate_min_labels(edges: DataFrame, labels: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Spread the smallest label along undirected edges until nothing changes.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every neighbour larger than a node to the smallest node around it."""
+    both = edges.union(edges.select("b", "a")).toDF("u", "v")
+    smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.where(F.col("v") > F.col("u")).join(smallest, "u").select("m", "v")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect a node and its smaller neighbours to the smallest of them."""
+    smallest = edges.groupBy("b").agg(F.min("a").alias("m"))
+    return edges.join(smallest, "b").select("m", F.col("a").alias("v")).union(smallest.select("m", "b"))
 
-    ``edges`` has columns ``src, dst``; ``labels`` has ``node, label`` for
-    every node (a null label means "no label of its own", e.g. for the
-    course side of a student–course graph).  Each round sends every node's
-    label to its neighbours and keeps the minimum (partial aggregation keeps
-    a hub node's messages small), then counts the changed labels.  The
-    labels are checkpointed to the shared checkpoint folder every round, so
-    lineage stays short and a lost executor costs one round at most.
-    """
-    checkpoint_dir(edges.sparkSession)
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = labels.select("node", "label").checkpoint()
-    for _ in range(max_iterations):
-        messages = both.join(labels.where(F.col("label").isNotNull()), both.src == labels.node).select(
-            F.col("dst").alias("node"), "label"
-        )
-        updated = labels.union(messages).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(~F.col("n.label").eqNullSafe(F.col("o.label")))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_iterations} rounds")
+
+def _ordered(edges: DataFrame) -> DataFrame:
+    """Distinct edges ``(a, b)`` with ``a < b``."""
+    return edges.toDF("x", "y").where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``(node, component)``: each node labelled with the smallest node of its component.
 
-    Isolated ``nodes`` (given separately) form components of their own.
+    ``edges`` has columns ``src, dst`` of one comparable type; edges with a
+    null end are ignored.  Nodes given in ``nodes`` (column ``node``) that
+    have no edge form components of their own.
+
+    A large-star step followed by a small-star step shortens every path by
+    about half, so a chain of thousands of nodes settles in a few rounds and
+    there is no limit on their number.  The minimum per node combines before
+    the shuffle, and adaptive execution can split the join key of a node with
+    very many neighbours.  Each round's edges are written to the shared
+    checkpoint folder and the round before is deleted.
     """
-    checkpoint_dir(edges.sparkSession)
-    edges = edges.select("src", "dst").checkpoint()
-    ends = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
+    current = StoredTable(_ordered(edges.select("src", "dst")), "edges")
+    before = None
+    while True:
+        state = current.rows.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or state[0] == 0:
+            break
+        before = state
+        starred = StoredTable(_ordered(_small_star(_ordered(_large_star(current.rows)))), "edges")
+        current.drop()
+        current = starred
+    leaves = current.rows.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    labels = leaves.union(current.rows.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct())
     if nodes is not None:
-        ends = ends.union(nodes.select("node"))
-    labels = ends.distinct().select("node", F.col("node").alias("label"))
-    return propagate_min_labels(edges, labels).select("node", F.col("label").alias("component"))
+        alone = nodes.select("node").distinct().join(labels.select("node"), "node", "left_anti")
+        labels = labels.union(alone.select("node", F.col("node").alias("component")))
+    return labels

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from summa.functions.text import collapse_white_space, fold_case
 from summa.functions.numbers import to_float
-from summa.operators.graph import propagate_min_labels
+from summa.operators.graph import connected_components
 from summa.operators.ranking import count_below
 from summa.operators.records import cast_mark_strict, entry_problem, parse_entry, unpivot_record
 from summa.operators.sinks import check_no_overlap, sink_key_value, write_table
@@ -311,11 +311,10 @@ def student_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = enrolled.select(
         F.concat(F.lit("s"), F.col("student")).alias("src"), F.concat(F.lit("c"), F.col("course")).alias("dst")
     )
-    students = enrolled.select(F.concat(F.lit("s"), F.col("student")).alias("node"), F.col("student").alias("label"))
-    courses = enrolled.select(F.concat(F.lit("c"), F.col("course")).alias("node"), F.lit(None).cast("string").alias("label"))
-    labels = propagate_min_labels(edges, students.union(courses).distinct())
-    cohorts = labels.where(F.col("node").startswith("s")).select(
-        F.expr("substring(node, 2)").alias("student"), F.col("label").alias("cohort")
+    students = connected_components(edges).where(F.col("node").startswith("s")).select(
+        F.expr("substring(node, 2)").alias("student"), "component"
     )
+    names = students.groupBy("component").agg(F.min("student").alias("cohort"))
+    cohorts = students.join(names, "component").select("student", "cohort")
     sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("size"))
     return cohorts.join(sizes, "cohort").select("student", "cohort", "size")
