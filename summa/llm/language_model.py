@@ -113,7 +113,7 @@ def _score_bigrams(buckets: int):
     return score
 
 
-def _score_words(total: int):
+def _score_words(total: int, buckets: int):
     def score(rows: pd.DataFrame) -> pd.DataFrame:
         """The scores so far and those of backed-off words: their share of the corpus, discounted."""
         scores, counts, looked_up = (rows[rows["kind"] == kind] for kind in ("scores", "counts", "look_up"))
@@ -123,11 +123,26 @@ def _score_words(total: int):
         docs = np.concatenate([np.frombuffer(b"".join(scores["docs"]), dtype="<i8"), _documents(looked_up)])
         ids, where = np.unique(docs, return_inverse=True)
         sums = np.concatenate([np.frombuffer(b"".join(scores["words"]), dtype="<f8"), logs])
-        return pd.DataFrame({"row_id": ids, "score": np.bincount(where, sums, minlength=len(ids))})
+        sums = np.bincount(where, sums, minlength=len(ids))
+        target = ids % buckets
+        order = np.argsort(target, kind="stable")
+        ends = np.searchsorted(target[order], np.arange(buckets + 1))
+        parts = [(int(b), order[ends[b] : ends[b + 1]]) for b in np.flatnonzero(np.diff(ends))]
+        return pd.DataFrame(
+            [(b, ids[part].astype("<i8").tobytes(), sums[part].tobytes()) for b, part in parts], columns=["part", "docs", "scores"]
+        )
 
     return score
 
 
+def _sum_documents(rows: pd.DataFrame) -> pd.DataFrame:
+    """One score for each document from those of all buckets."""
+    docs = np.frombuffer(b"".join(rows["docs"]), dtype="<i8")
+    ids, where = np.unique(docs, return_inverse=True)
+    scores = np.frombuffer(b"".join(rows["scores"]), dtype="<f8")
+    return pd.DataFrame({"row_id": ids, "sum": np.bincount(where, scores, minlength=len(ids))})
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_words, log_score, mean_log_score)`` for every row of ``docs``.
 
@@ -150,8 +165,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("row_id"), "text")
     grams = texts.mapInArrow(_explode(buckets), PACKED)
     parts = grams.groupBy("bucket").applyInPandas(_score_bigrams(buckets), PARTS)
-    scores = parts.groupBy("bucket").applyInPandas(_score_words(total or 1), "row_id long, score double")
-    scores = scores.groupBy("row_id").agg(F.sum("score").alias("sum"))
+    scores = parts.groupBy("bucket").applyInPandas(
+        _score_words(total or 1, buckets), "part int, docs binary, scores binary"
+    )
+    scores = scores.groupBy("part").applyInPandas(_sum_documents, "row_id long, sum double")
     counted = docs.select("doc_id", n_words.alias("n_words"))
     log_score = F.coalesce("sum", F.lit(0.0))
     return counted.join(scores, F.col("doc_id") == F.col("row_id"), "left").select(

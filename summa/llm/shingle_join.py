@@ -107,12 +107,14 @@ def _may_link(n_a: Column, at_a: Column, n_b: Column, at_b: Column) -> Column:
     return (100 + PERCENT) * F.least(n_a - at_a, n_b - at_b) >= PERCENT * (n_a + n_b)
 
 
-def _links(pairs: DataFrame, texts: DataFrame, common: Broadcast) -> DataFrame:
-    """The pairs ``(a, b)`` whose texts are similar."""
-    first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    both = pairs.join(first, "a").join(second, "b")
-    return both.select("a", "b", _similar(common)("text_a", "text_b").alias("similar")).where("similar").select("a", "b")
+def _links(pairs: DataFrame, docs: DataFrame, common: Broadcast) -> DataFrame:
+    """The distinct pairs ``(a, b)`` whose texts are similar; only texts of these pairs are moved."""
+    pairs = stored(pairs.toDF("a", "b").distinct(), "pairs")
+    ends = stored(pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id"), "paired-documents")
+    texts = stored(docs.join(ends, "doc_id", "left_semi"), "paired-texts")
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    similar = both.select("a", "b", _similar(common)("text_a", "text_b").alias("similar"))
+    return stored(similar.where("similar").select("a", "b"), "links")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -162,9 +164,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = stored(shared, "shared-elements")
 
     to_hub = shared.where("hub < doc_id").where(_may_link(F.col("n"), F.col("at"), F.col("hub_n"), F.col("hub_at")))
-    active = shared.select("doc_id").distinct()
-    texts = stored(docs.join(active, "doc_id", "left_semi"), "compared-texts")
-    links = stored(_links(to_hub.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(), texts, common), "links")
+    links = _links(to_hub.select("hub", "doc_id"), docs, common)
     groups = connected_components(links.toDF("src", "dst")).toDF("doc_id", "component")
 
     members = shared.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -177,8 +177,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = a.join(b, "element").where("doc_id_a < doc_id_b and component_a <> component_b").where(
         _may_link(F.col("n_a"), F.col("at_a"), F.col("n_b"), F.col("at_b"))
     )
-    pairs = stored(pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct(), "pairs")
-    links = links.union(_links(pairs, texts, common))
+    links = links.union(_links(pairs.select("doc_id_a", "doc_id_b"), docs, common))
 
     groups = stored(connected_components(links.toDF("src", "dst")), "components")
     classes = classes.join(groups, F.col("first") == F.col("node"), "left").select(
