@@ -55,3 +55,8 @@ def index_lines(lines: DataFrame, doc_col: str = "doc", line_col: str = "line",
 def document_frequency(freq: DataFrame, term_col: str = "term") -> DataFrame:
     """``(term, df, cf)``: documents holding each term and its total occurrences."""
     return freq.groupBy(term_col).agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("cf"))
+
+
+def with_document_frequency(freq: DataFrame) -> DataFrame:
+    """Add ``df``, the number of rows of each term, to a long-form index with one row per term and document."""
+    return freq.join(freq.groupBy("term").agg(F.count(F.lit(1)).alias("df")), "term")

@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from summa.functions.text import body_lines, fold_case, normalize_line_ends, white_space_tokens
+from summa.functions.times import utc_day, utc_moment
 from summa.operators.graph import connected_components
 from summa.operators.index import term_frequency as term_frequency_of
+from summa.operators.index import with_document_frequency
 from summa.operators.similarity import approximate_jaccard_pairs, jaccard_pairs, shingles
 from summa.operators.sinks import write_table
 from summa.operators.tokens import tokenize
 from summa.session import checkpoint_dir
+from summa.session import stored as saved
 from summa.sources.doc_versions import (
     current_rows,
     line_count,
@@ -68,13 +71,13 @@ def current_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_current_documents(spark: SparkSession, tables_dir: str, output_path: str) -> None:
-    write_table(current_documents(spark, tables_dir), output_path)
+    write_table(current_documents(spark, tables_dir), output_path, [tables_dir])
 
 
 def document_change_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(day, versions, created, changed, deleted, docs)`` per UTC day of ``updated_at``."""
     rows = read_doc_versions(spark, tables_dir).dropDuplicates(["doc_id", "version"])
-    day = F.to_date(F.col("updated_at")).alias("day")
+    day = utc_day("updated_at").alias("day")
     return rows.groupBy(day).agg(
         F.count(F.lit(1)).alias("versions"),
         F.count(F.when(F.col("version") == 1, True)).alias("created"),
@@ -93,7 +96,7 @@ def document_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_document_index(spark: SparkSession, tables_dir: str, output_path: str) -> None:
-    write_table(document_index(spark, tables_dir), output_path)
+    write_table(document_index(spark, tables_dir), output_path, [tables_dir])
 
 
 def document_index_as_of(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -123,7 +126,7 @@ def document_index_diff(
 def language_term_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(lang, docs, tokens, distinct_terms, avg_tokens)`` per normalized language label."""
     docs = _live(spark, tables_dir).select("doc_id", normalized_lang().alias("lang"), "body")
-    terms = document_terms(docs).join(docs.select("doc_id", "lang"), "doc_id")
+    terms = tokenize(docs.select("lang", F.explode(body_lines("body")).alias("line")), keep=["lang"])
     per_term = terms.groupBy("lang", "term").agg(F.count(F.lit(1)).alias("n"))
     per_lang = per_term.groupBy("lang").agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("distinct_terms"))
     doc_counts = docs.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
@@ -138,6 +141,10 @@ def language_term_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental index
 
 
+POSTINGS = "term string, doc_id long, tf long, bucket int"
+DOCUMENTS = "doc_id long, version long"
+
+
 def _bucketed(freq: DataFrame, buckets: int) -> DataFrame:
     return freq.withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(buckets)).cast("int"))
 
@@ -170,8 +177,8 @@ def merge_document_changes(spark: SparkSession, index_path: str, changes: DataFr
     """
     checkpoint_dir(spark)
     postings_path, documents_path = f"{index_path}/postings", f"{index_path}/documents"
-    stored = spark.read.parquet(postings_path).where(F.col("term").isNotNull())
-    seen = spark.read.parquet(documents_path)
+    stored = spark.read.schema(POSTINGS).parquet(postings_path).where(F.col("term").isNotNull())
+    seen = spark.read.schema(DOCUMENTS).parquet(documents_path)
     latest = current_rows(changes)
     newer = (
         latest.join(seen.withColumnRenamed("version", "stored_version"), "doc_id", "left")
@@ -205,7 +212,7 @@ def merge_document_changes(spark: SparkSession, index_path: str, changes: DataFr
 
 def read_stored_index(spark: SparkSession, index_path: str) -> DataFrame:
     """``(term, postings)`` from a stored long-form index."""
-    rows = spark.read.parquet(f"{index_path}/postings").where(F.col("term").isNotNull())
+    rows = spark.read.schema(POSTINGS).parquet(f"{index_path}/postings").where(F.col("term").isNotNull())
     return postings_of(rows.select("term", "doc_id", "tf"))
 
 
@@ -220,7 +227,7 @@ def document_index_refresh(
     if index_path is None:
         index_path = f"{checkpoint_dir(spark).rstrip('/')}/document-index-{uuid.uuid4().hex}"
     versions = read_doc_versions(spark, tables_dir)
-    cut = F.lit(cutoff).cast("timestamp")
+    cut = utc_moment(cutoff)
     store_document_index(versions.where(F.col("updated_at") < cut), index_path)
     merge_document_changes(spark, index_path, versions.where(F.col("updated_at") >= cut))
     return read_stored_index(spark, index_path)
@@ -279,10 +286,10 @@ def near_duplicate_clusters(spark: SparkSession, tables_dir: str, threshold: flo
 
 def tf_idf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(doc_id, term, w)``: unit-length tf-idf weights of live documents (empty term excluded)."""
-    freq = long_index(_live(spark, tables_dir)).where(F.col("term") != "")
+    freq = saved(long_index(_live(spark, tables_dir)).where(F.col("term") != ""), "document-terms")
     n_docs = freq.select(F.count_distinct("doc_id")).first()[0]
-    df = F.count(F.lit(1)).over(Window.partitionBy("term"))
-    weighted = freq.select("doc_id", "term", (F.col("tf") * F.log(F.lit(float(n_docs)) / df)).alias("w"))
+    weight = F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("df"))
+    weighted = with_document_frequency(freq).select("doc_id", "term", weight.alias("w"))
     weighted = weighted.where(F.col("w") != 0)
     norms = weighted.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
     return weighted.join(norms, "doc_id").select("doc_id", "term", (F.col("w") / F.col("norm")).alias("w"))
@@ -292,17 +299,20 @@ def similar_documents_top5(spark: SparkSession, tables_dir: str, k: int = 5) ->
     """``(doc_id, rank, other_id, similarity)``: each document's ``k`` most cosine-similar documents.
 
     Dot products are summed per document pair over the terms they share
-    (terms in every document have idf 0 and are dropped first); the
+    (terms in every document have idf 0 and are dropped first), once for each
+    pair, and similarities equal up to rounding error tie; the
     ``row_number`` filter keeps only ``k`` rows per document before the final
     shuffle.
     """
     vec = tf_idf_vectors(spark, tables_dir)
     a = vec.select(F.col("doc_id").alias("doc_a"), "term", F.col("w").alias("wa"))
     b = vec.select(F.col("doc_id").alias("doc_b"), "term", F.col("w").alias("wb"))
-    dots = a.join(b, "term").where(F.col("doc_a") != F.col("doc_b"))
+    dots = a.join(b, "term").where(F.col("doc_a") < F.col("doc_b"))
     sims = dots.groupBy("doc_a", "doc_b").agg(F.sum(F.col("wa") * F.col("wb")).alias("similarity"))
     sims = sims.where(F.col("similarity") > 0)
-    w = Window.partitionBy("doc_a").orderBy(F.col("similarity").desc(), F.col("doc_b"))
+    ends = F.array(F.struct("doc_a", "doc_b"), F.struct(F.col("doc_b").alias("doc_a"), F.col("doc_a").alias("doc_b")))
+    sims = sims.select("similarity", F.explode(ends).alias("p")).select("p.doc_a", "p.doc_b", "similarity")
+    w = Window.partitionBy("doc_a").orderBy(F.round("similarity", 9).desc(), F.col("doc_b"))
     ranked = sims.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(
         F.col("doc_a").alias("doc_id"), F.col("rank").cast("int").alias("rank"), F.col("doc_b").alias("other_id"),

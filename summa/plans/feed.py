@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from summa.functions.times import utc_day
 from summa.operators.sinks import sink_key_value, write_table
 from summa.operators.summary import render_report, student_summary
 from summa.plans.grades import marks_of
@@ -43,7 +44,7 @@ def deduplicated_mark_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_deduplicated_mark_events(spark: SparkSession, tables_dir: str, output_path: str) -> None:
-    write_table(deduplicated_mark_events(spark, tables_dir), output_path)
+    write_table(deduplicated_mark_events(spark, tables_dir), output_path, [tables_dir])
 
 
 def late_mark_events(spark: SparkSession, tables_dir: str, max_delay_hours: float = 24.0) -> DataFrame:
@@ -64,14 +65,14 @@ def invalid_mark_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_invalid_mark_events(spark: SparkSession, tables_dir: str, quarantine_path: str) -> None:
-    write_table(invalid_mark_events(spark, tables_dir), quarantine_path)
+    write_table(invalid_mark_events(spark, tables_dir), quarantine_path, [tables_dir])
 
 
 def daily_course_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(course, day, events, sets, retracts, students)`` per course and UTC day of ``event_time``."""
     events = deduplicated_events(_events(spark, tables_dir)).withColumn("op", normalized_op())
     events = events.where(F.col("op").isin("set", "retract"))
-    return events.groupBy("course", F.to_date("event_time").alias("day")).agg(
+    return events.groupBy("course", utc_day("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("op") == "set", True)).alias("sets"),
         F.count(F.when(F.col("op") == "retract", True)).alias("retracts"),
@@ -134,4 +135,4 @@ def feed_grade_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_feed_grade_report(spark: SparkSession, tables_dir: str, output_path: str, **sink_options) -> None:
     """Write the feed grade report as ``label<TAB>courses`` lines, replacing earlier output."""
-    sink_key_value(feed_grade_report(spark, tables_dir), "label", "courses", output_path, **sink_options)
+    sink_key_value(feed_grade_report(spark, tables_dir), "label", "courses", output_path, [tables_dir], order_by="student", **sink_options)

@@ -20,8 +20,9 @@ from summa.functions.numbers import to_float
 from summa.operators.graph import connected_components
 from summa.operators.ranking import count_below
 from summa.operators.records import cast_mark_strict, entry_problem, parse_entry, unpivot_record
-from summa.operators.sinks import check_no_overlap, sink_key_value, write_table
+from summa.operators.sinks import sink_key_value, write_table
 from summa.operators.summary import render_report, student_summary
+from summa.session import stored
 from summa.sources.course_lines import read_course_lines, record_lines
 
 
@@ -77,9 +78,9 @@ def run_grade_report(spark: SparkSession, input_path: str, output_path: str, **s
     malformed entry fails the job, naming the entry and its file, and no
     line is committed.
     """
-    check_no_overlap(spark, output_path, [input_path])
     lines = spark.read.text(input_path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
-    sink_key_value(strict_report(lines, F.col("path")), "label", "courses", output_path, **sink_options)
+    report = strict_report(lines, F.col("path"))
+    sink_key_value(report, "label", "courses", output_path, [input_path], order_by="student", **sink_options)
 
 
 def grade_report_quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,8 +93,10 @@ def run_grade_report_quarantined(
     spark: SparkSession, tables_dir: str, output_path: str, quarantine_path: str, **sink_options
 ) -> None:
     """Write the report as ``label<TAB>courses`` lines and the malformed entries as a quarantine table."""
-    write_table(course_entry_errors(spark, tables_dir), quarantine_path)
-    sink_key_value(grade_report_quarantined(spark, tables_dir), "label", "courses", output_path, **sink_options)
+    write_table(course_entry_errors(spark, tables_dir), quarantine_path, [tables_dir])
+    report = grade_report_quarantined(spark, tables_dir)
+    inputs = [tables_dir, quarantine_path]
+    sink_key_value(report, "label", "courses", output_path, inputs, order_by="student", **sink_options)
 
 
 def course_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +106,7 @@ def course_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_course_marks(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Store the typed marks as a Parquet table."""
-    write_table(course_marks(spark, tables_dir), output_path)
+    write_table(course_marks(spark, tables_dir), output_path, [tables_dir])
 
 
 def course_entry_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,35 +267,17 @@ def course_overlap(spark: SparkSession, tables_dir: str, min_shared: int = 3) ->
 
     Pairs come from a self-join of the distinct (student, course) rows on
     the student; a student enrolled in very many courses is a skewed join
-    key, which adaptive execution splits across tasks.  Courses and
-    students are handled as 64-bit hashes while pairs are counted (one
-    small job checks that no two of them share a hash, else the strings
-    are used), and pairs that reach the threshold get their names back.
+    key, which adaptive execution splits across tasks.  Courses are numbered
+    while pairs are counted, and pairs that reach the threshold get their
+    names back.
     """
     enrolled = _marks(spark, tables_dir).select("student", "course").distinct()
-    courses = enrolled.select("course").distinct().select("course", F.xxhash64("course").alias("h"))
-    students = enrolled.select("student").distinct().select(F.xxhash64("student").alias("h"))
-    c_check = courses.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("h").alias("k")).first()
-    s_check = students.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("h").alias("k")).first()
-    hashed = c_check.n == c_check.k and s_check.n == s_check.k
-    course_key = F.xxhash64("course") if hashed else F.col("course")
-    student_key = F.xxhash64("student") if hashed else F.col("student")
-    keyed = enrolled.select(student_key.alias("s"), course_key.alias("c"))
-    sizes = keyed.groupBy("c").agg(F.count(F.lit(1)).alias("size"))
-    a = keyed.select("s", F.col("c").alias("a"))
-    b = keyed.select("s", F.col("c").alias("b"))
-    pairs = a.join(b, "s").where(F.col("a") < F.col("b"))
+    courses = enrolled.groupBy("course").agg(F.count(F.lit(1)).alias("size"))
+    courses = stored(courses.withColumn("c", F.monotonically_increasing_id()), "numbered-courses")
+    keyed = stored(enrolled.join(courses, "course").select("student", "c"), "enrolments")
+    pairs = keyed.toDF("student", "a").join(keyed.toDF("student", "b"), "student").where(F.col("a") < F.col("b"))
     shared = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= min_shared)
-    joined = shared.join(sizes.select(F.col("c").alias("a"), F.col("size").alias("size_a")), "a").join(
-        sizes.select(F.col("c").alias("b"), F.col("size").alias("size_b")), "b"
-    )
-    if hashed:
-        names = courses.select(F.col("h").alias("k"), F.col("course").alias("name"))
-        joined = joined.join(names.select(F.col("k").alias("a"), F.col("name").alias("x")), "a").join(
-            names.select(F.col("k").alias("b"), F.col("name").alias("y")), "b"
-        )
-    else:
-        joined = joined.withColumn("x", F.col("a")).withColumn("y", F.col("b"))
+    joined = shared.join(courses.toDF("x", "size_a", "a"), "a").join(courses.toDF("y", "size_b", "b"), "b")
     union = F.col("size_a") + F.col("size_b") - F.col("shared")
     return joined.select(
         F.least("x", "y").alias("course_a"), F.greatest("x", "y").alias("course_b"), "shared",

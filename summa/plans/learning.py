@@ -12,14 +12,12 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import (
     IDF,
-    CountVectorizer,
     HashingTF,
     IndexToString,
     NGram,
     RegexTokenizer,
     StringIndexer,
     VectorAssembler,
-    Word2Vec,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +26,7 @@ from pyspark.sql import functions as F
 from summa.functions.text import fold_case, white_space_tokens
 from summa.plans.grades import marks_of
 from summa.session import checkpoint_dir
+from summa.session import stored as saved
 from summa.sources.course_lines import read_course_lines
 from summa.sources.doc_versions import current_rows, normalized_lang, read_doc_versions
 from summa.sources.text_lines import document_lines, read_text_lines
@@ -127,22 +126,47 @@ def document_kmeans_clusters(spark: SparkSession, tables_dir: str, k: int = 8, s
     return model.transform(vectors).select("doc_id", F.col("cluster").cast("int").alias("cluster"))
 
 
-def topic_model(spark: SparkSession, tables_dir: str, k: int = 6, vocabulary: int = 5000, seed: int = 7) -> DataFrame:
-    """``(doc_id, topic, topics)``: LDA topic mixture of each current document and its main topic."""
+def topic_model(spark: SparkSession, tables_dir: str, k: int = 6, seed: int = 7) -> DataFrame:
+    """``(doc_id, topic, topics)``: LDA topic mixture of each current document and its main topic.
+
+    Terms are hashed, so none is left out, and every round sees all documents.
+    """
     docs = _current_bodies(spark, tables_dir).select("doc_id", white_space_tokens("text").alias("words"))
-    counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, minDF=2).fit(docs).transform(docs)
-    model = LDA(k=k, maxIter=15, seed=seed, optimizer="online").fit(counts)
+    counts = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 16).transform(docs)
+    model = LDA(k=k, maxIter=15, seed=seed, optimizer="online", subsamplingRate=1.0).fit(counts)
     mixed = model.transform(counts).withColumn("topics", vector_to_array("topicDistribution"))
     main = F.array_position(F.col("topics"), F.array_max("topics")) - 1
     return mixed.select("doc_id", main.cast("int").alias("topic"), "topics")
 
 
-def term_embeddings(
-    spark: SparkSession, tables_dir: str, size: int = 32, min_count: int = 5, seed: int = 7
-) -> DataFrame:
-    """``(term, vector)``: Word2Vec vectors of folded terms seen at least ``min_count`` times in the text files."""
+def term_embeddings(spark: SparkSession, tables_dir: str, size: int = 32, min_count: int = 5, window: int = 2) -> DataFrame:
+    """``(term, vector)``: a unit vector for each folded term seen at least ``min_count`` times in the text files.
+
+    A term's contexts are the words up to ``window`` places around it.  Each
+    context stands for a fixed random direction, given by the bits of its
+    hash, and a term's vector is the sum over its contexts, common ones
+    weighted down.  Terms used alike thus get close vectors.  Everything is
+    counted and summed by aggregation, so neither the corpus nor the
+    vocabulary passes through one task or the driver.
+    """
     lines = document_lines(read_text_lines(spark, tables_dir, ["path", "byte_offset", "line"]))
-    sentences = lines.select(F.filter(F.split(fold_case("line"), " "), lambda t: t != "").alias("words"))
-    sentences = sentences.where(F.size("words") > 1)
-    model = Word2Vec(inputCol="words", vectorSize=size, minCount=min_count, seed=seed, maxIter=1).fit(sentences)
-    return model.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("vector"))
+    words = lines.select(F.filter(F.split(fold_case("line"), " "), lambda t: t != "").alias("words"))
+    near = F.transform("words", lambda w, i: F.struct(
+        w.alias("term"),
+        F.concat(F.slice("words", F.greatest(i - window + 1, F.lit(1)), F.least(i, F.lit(window))), F.slice("words", i + 2, window)).alias("around"),
+    ))
+    used = words.select(F.explode(near).alias("n")).select("n.term", F.explode_outer("n.around").alias("context"))
+    pairs = saved(used.groupBy("term", "context").agg(F.count(F.lit(1)).alias("n")), "term-contexts")
+    frequent = words.select(F.explode("words").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("seen"))
+    frequent = frequent.where(F.col("seen") >= min_count).select("term")
+    common = pairs.where("context is not null").groupBy("context").agg(F.sum("n").alias("total"))
+    weighted = pairs.join(frequent, "term").join(common, "context", "left").select(
+        "term", F.coalesce(F.col("n") / F.sqrt("total"), F.lit(0.0)).alias("w"),
+        *(F.xxhash64("context", F.lit(part)).alias(f"h{part}") for part in range((size + 63) // 64)),
+    )
+    bit = lambda d: F.shiftright(f"h{d // 64}", d % 64).bitwiseAND(F.lit(1))
+    sums = weighted.groupBy("term").agg(*(F.sum(F.col("w") * (2 * bit(d) - 1)).alias(f"s{d}") for d in range(size)))
+    vector = F.array(*(F.col(f"s{d}") for d in range(size)))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    sums = sums.select("term", vector.alias("vector")).withColumn("length", length)
+    return sums.select("term", F.transform("vector", lambda x: F.when(F.col("length") > 0, x / F.col("length")).otherwise(0.0)).alias("vector"))

@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from summa.functions.text import fold_case, phrase_terms, split_on_spaces
+from summa.functions.times import utc_day
 from summa.operators.index import term_frequency as term_frequency_of
+from summa.operators.index import with_document_frequency
 from summa.operators.tokens import tokenize
 from summa.plans.text_index import documents_with_tokens
+from summa.session import stored
 from summa.sources.search_log import distinct_searches, read_search_log, search_terms
 from summa.sources.text_lines import document_lines, read_text_lines
 
@@ -28,9 +31,15 @@ def _folded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.withColumn("line", fold_case("line"))
 
 
-def folded_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(term, doc, tf)`` of the case-folded index."""
-    return term_frequency_of(tokenize(_folded_lines(spark, tables_dir).select("doc", "line"), keep=["doc"]))
+def folded_frequency(spark: SparkSession, tables_dir: str, terms: DataFrame | None = None) -> DataFrame:
+    """``(term, doc, tf)`` of the case-folded index, or of the given ``terms`` in it.
+
+    Tokens of other terms are dropped before anything is counted.
+    """
+    tokens = tokenize(_folded_lines(spark, tables_dir).select("doc", "line"), keep=["doc"])
+    if terms is not None:
+        tokens = tokens.join(terms.select("term").distinct(), "term", "left_semi")
+    return term_frequency_of(tokens)
 
 
 def search_all_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +55,7 @@ def search_all_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     searches = searches.select("query_id", F.array_sort("terms").alias("term_set"))
     sets = searches.select("term_set").distinct()
     set_terms = sets.select("term_set", F.size("term_set").alias("n_terms"), F.explode("term_set").alias("term"))
-    freq = folded_frequency(spark, tables_dir)
+    freq = stored(folded_frequency(spark, tables_dir, set_terms), "searched-terms")
     dfs = freq.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     rarest = (
         set_terms.join(dfs, "term", "left")
@@ -70,16 +79,15 @@ def term_weights(spark: SparkSession, tables_dir: str, terms: DataFrame | None =
     With ``terms`` given, only those terms are weighted; a term keeps all
     its postings, so its document frequency is unchanged.
 
-    The document frequency is a count over a window on the term, so the
-    index is computed once instead of once for the weights and once for the
-    frequencies.
+    The counts are written once; document frequencies are aggregated from
+    them and joined back, so the postings of a common term stay spread over
+    tasks.
     """
-    freq = folded_frequency(spark, tables_dir)
-    if terms is not None:
-        freq = freq.join(terms.select("term").distinct(), "term", "left_semi")
+    freq = stored(folded_frequency(spark, tables_dir, terms), "weighted-terms")
     n_docs = documents_with_tokens(spark, tables_dir)
-    df = F.count(F.lit(1)).over(Window.partitionBy("term"))
-    return freq.select("term", "doc", (F.col("tf") * F.log(F.lit(float(n_docs)) / df)).alias("w"))
+    return with_document_frequency(freq).select(
+        "term", "doc", (F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("df"))).alias("w")
+    )
 
 
 def search_ranked_top10(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -109,7 +117,8 @@ def zero_result_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``missing`` counts the search's terms found in no document at all.
     """
     searches = _searches(spark, tables_dir).where(F.size("terms") > 0)
-    vocabulary = folded_frequency(spark, tables_dir).select("term").distinct().withColumn("known", F.lit(1))
+    asked = search_terms(searches)
+    vocabulary = folded_frequency(spark, tables_dir, asked).select("term").distinct().withColumn("known", F.lit(1))
     terms = search_terms(searches).join(vocabulary, "term", "left")
     missing = terms.groupBy("query_id").agg(F.count(F.when(F.col("known").isNull(), True)).cast("int").alias("missing"))
     answered = search_all_terms(spark, tables_dir).select("query_id").distinct()
@@ -149,7 +158,7 @@ def query_term_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     usage = terms.groupBy("term").agg(
         F.count_distinct("query_id").alias("searches"), F.count_distinct("session_id").alias("sessions")
     )
-    dfs = folded_frequency(spark, tables_dir).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    dfs = folded_frequency(spark, tables_dir, terms).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     return usage.join(dfs, "term", "left").select(
         "term", "searches", "sessions", F.coalesce("df", F.lit(0)).cast("bigint").alias("df")
     )
@@ -206,7 +215,7 @@ def daily_search_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(day, client, searches, sessions, empty)`` per UTC day of issue and client."""
     searches = _searches(spark, tables_dir)
     empty = F.col("query_text").isNull() | (F.trim("query_text") == "")
-    return searches.groupBy(F.to_date("issued_at").alias("day"), "client").agg(
+    return searches.groupBy(utc_day("issued_at").alias("day"), "client").agg(
         F.count(F.lit(1)).alias("searches"),
         F.count_distinct("session_id").alias("sessions"),
         F.count(F.when(empty, True)).alias("empty"),
@@ -232,7 +241,7 @@ def session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_daily_distinct_terms(spark: SparkSession, tables_dir: str, lg_config_k: int = 14) -> DataFrame:
     """``(day, distinct_terms, searches)``: HyperLogLog estimate of distinct query terms per day."""
-    searches = _searches(spark, tables_dir).withColumn("day", F.to_date("issued_at"))
+    searches = _searches(spark, tables_dir).withColumn("day", utc_day("issued_at"))
     counts = searches.groupBy("day").agg(F.count(F.lit(1)).alias("searches"))
     terms = searches.select("day", F.explode("terms").alias("term"))
     sketches = terms.groupBy("day").agg(F.hll_sketch_agg("term", lg_config_k).alias("s"))

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from summa.functions.text import base_name, fold_case, is_hidden, split_on_spaces
+from summa.functions.text import base_name, fold_case, is_hidden, split_on_spaces, strip_bom
 from summa.operators.index import document_frequency as document_frequency_of
-from summa.operators.index import index_lines
+from summa.operators.index import index_lines, with_document_frequency
 from summa.operators.index import term_frequency as term_frequency_of
-from summa.operators.sinks import check_no_overlap, sink_key_value, write_table
+from summa.operators.sinks import sink_key_value, write_table
 from summa.operators.tokens import fold_lines, tokenize, tokenize_with_positions
+from summa.session import stored
 from summa.sources.files import scan_file_name
 from summa.sources.text_lines import clean_text_lines as clean_lines_of
 from summa.sources.text_lines import document_lines, read_text_lines, visible_lines
@@ -70,9 +71,9 @@ def run_inverted_index(
     Earlier output at ``output_path`` is replaced; an output path that
     overlaps the input is refused before anything is deleted.
     """
-    check_no_overlap(spark, output_path, [input_path])
     index = index_lines(scan_file_name(spark, input_path, recursive=recursive), case_sensitive=case_sensitive)
-    sink_key_value(index, "term", "postings", output_path, sep=sep, num_files=num_files, compression=compression)
+    options = {"sep": sep, "num_files": num_files, "compression": compression}
+    sink_key_value(index, "term", "postings", output_path, [input_path], **options)
 
 
 def term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_term_frequency(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Store the long-form index as a Parquet table (for corpora too large for one row per term)."""
-    write_table(term_frequency(spark, tables_dir), output_path)
+    write_table(term_frequency(spark, tables_dir), output_path, [tables_dir])
 
 
 def positional_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +113,8 @@ def documents_with_tokens(spark: SparkSession, tables_dir: str) -> int:
     A line yields a token unless it is made only of spaces, so this needs
     neither deduplication nor splitting: one small job over two columns.
     """
-    lines = visible_lines(read_text_lines(spark, tables_dir, ["path", "line"]))
+    lines = visible_lines(read_text_lines(spark, tables_dir, ["path", "byte_offset", "line"]))
+    lines = lines.withColumn("line", strip_bom("line", "byte_offset"))
     has_token = (F.col("line") == "") | (F.rtrim(F.col("line"), F.lit(" ")) != "")
     return lines.where(has_token).select(F.count_distinct(base_name("path"))).first()[0]
 
@@ -121,13 +123,12 @@ def tf_idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(term, doc, tf, idf, weight)`` with ``idf = ln(N / df)`` and ``weight = tf * idf``.
 
     N, the number of documents with at least one token, is one scalar
-    computed by a small job; df is a count over a window on the term, so
-    the long-form index is computed once.
+    computed by a small job.  The long-form index is written once; document
+    frequencies are aggregated from it and joined back.
     """
-    freq = _freq(spark, tables_dir)
+    freq = stored(_freq(spark, tables_dir), "term-frequency")
     n_docs = documents_with_tokens(spark, tables_dir)
-    df = F.count(F.lit(1)).over(Window.partitionBy("term"))
-    with_idf = freq.withColumn("idf", F.log(F.lit(float(n_docs)) / df))
+    with_idf = with_document_frequency(freq).withColumn("idf", F.log(F.lit(float(n_docs)) / F.col("df")))
     return with_idf.select("term", "doc", "tf", "idf", (F.col("tf") * F.col("idf")).alias("weight"))
 
 
@@ -232,12 +233,10 @@ def term_cooccurrence(spark: SparkSession, tables_dir: str, min_lines: int = 5)
 
     A pair can only reach ``min_lines`` lines if both of its terms do, so
     terms in fewer lines are dropped (exactly) before pairs are formed.
-    Pairs are then generated per line from its sorted set of kept terms and
-    counted on 64-bit hashes of the terms and documents, which are far
-    cheaper to shuffle and group than strings; one small job first checks
-    that no two kept terms or documents share a hash, and the counting falls
-    back to the strings themselves if any do.  The pairs that reach the
-    threshold are mapped back to their terms at the end.
+    Kept terms and documents are numbered, which makes pairs far cheaper to
+    shuffle and group than strings.  Pairs are generated for each term of a
+    line separately, so one long line spreads over many tasks.  The pairs
+    that reach the threshold are mapped back to their terms at the end.
     """
     lines = _lines(spark, tables_dir)
     line_terms = lines.select(
@@ -247,30 +246,19 @@ def term_cooccurrence(spark: SparkSession, tables_dir: str, min_lines: int = 5)
         F.explode(F.array_distinct(F.filter(split_on_spaces(fold_case("line")), lambda t: t != ""))).alias("term"),
     )
     frequent = line_terms.groupBy("term").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_lines)
-    frequent = frequent.select("term", F.xxhash64("term").alias("h"))
-    docs = lines.select("doc").distinct().select("doc", F.xxhash64("doc").alias("dh"))
-    term_check = frequent.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("h").alias("k")).first()
-    doc_check = docs.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("dh").alias("k")).first()
-    hashed = term_check.n == term_check.k and doc_check.n == doc_check.k
-    term_key = F.xxhash64("term") if hashed else F.col("term")
-    doc_key = F.xxhash64("doc") if hashed else F.col("doc")
-    kept = line_terms.join(frequent.select("term"), "term", "left_semi").select(
-        "path", "byte_offset", doc_key.alias("d"), term_key.alias("k")
+    frequent = stored(frequent.select("term", F.monotonically_increasing_id().alias("k")), "frequent-terms")
+    docs = lines.select("doc").distinct().select("doc", F.monotonically_increasing_id().alias("d"))
+    kept = line_terms.join(frequent, "term").groupBy("path", "byte_offset", "doc").agg(
+        F.array_sort(F.collect_list("k")).alias("ks")
     )
-    sets = kept.groupBy("path", "byte_offset", "d").agg(F.array_sort(F.collect_list("k")).alias("ks"))
-    sets = sets.where(F.size("ks") >= 2)
-    firsts = sets.select("d", "ks", F.posexplode("ks").alias("i", "a"))
-    pair_rows = firsts.select("d", "a", F.explode(F.slice("ks", F.col("i") + 2, F.size("ks"))).alias("b"))
+    sets = kept.where(F.size("ks") >= 2).join(stored(docs, "numbered-documents"), "doc").select("d", "ks")
+    later = F.transform("ks", lambda k, i: F.struct(k.alias("a"), F.slice("ks", i + 2, F.size("ks")).alias("bs")))
+    firsts = sets.select("d", F.explode(later).alias("f")).select("d", "f.a", "f.bs").repartition("a", "d")
+    pair_rows = firsts.select("d", "a", F.explode("bs").alias("b"))
     per_doc = pair_rows.groupBy("a", "b", "d").agg(F.count(F.lit(1)).alias("n"))
     totals = per_doc.groupBy("a", "b").agg(F.sum("n").alias("lines"), F.count(F.lit(1)).alias("docs"))
     totals = totals.where(F.col("lines") >= min_lines)
-    if hashed:
-        names = frequent.select(F.col("h").alias("k"), "term")
-        totals = totals.join(names.withColumnRenamed("k", "a").withColumnRenamed("term", "x"), "a").join(
-            names.withColumnRenamed("k", "b").withColumnRenamed("term", "y"), "b"
-        )
-    else:
-        totals = totals.withColumnRenamed("a", "x").withColumnRenamed("b", "y")
+    totals = totals.join(frequent.toDF("x", "a"), "a").join(frequent.toDF("y", "b"), "b")
     return totals.select(
         F.least("x", "y").alias("term_a"), F.greatest("x", "y").alias("term_b"), "lines", "docs"
     )
@@ -283,7 +271,7 @@ def clean_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_clean_text_lines(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Store the clean lines as a Parquet table."""
-    write_table(clean_text_lines(spark, tables_dir), output_path)
+    write_table(clean_text_lines(spark, tables_dir), output_path, [tables_dir])
 
 
 # ---------------------------------------------------------------- sketches

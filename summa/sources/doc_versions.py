@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from summa.functions.text import body_lines
+from summa.functions.times import utc_moment
 from summa.sources.tables import read_table
 
 VERSION_COLUMNS = ["doc_id", "version", "title", "body", "lang", "updated_at", "deleted"]
@@ -29,7 +30,7 @@ def current_rows(versions: DataFrame, as_of=None) -> DataFrame:
     with very many versions never gathers them in one task.
     """
     if as_of is not None:
-        versions = versions.where(F.col("updated_at") <= F.lit(as_of).cast("timestamp"))
+        versions = versions.where(F.col("updated_at") <= utc_moment(as_of))
     rest = [c for c in VERSION_COLUMNS if c not in ("doc_id", "version")]
     per_version = versions.groupBy("doc_id", "version").agg(*[F.any_value(c).alias(c) for c in rest])
     latest = per_version.groupBy("doc_id").agg(

@@ -1,9 +1,8 @@
 """Event-time windowed counts and averages on streams.
 
-``hourly_search_counts`` keeps every late search (no watermark on the
-windows); duplicate deliveries of a search carry the same ``logged_at``, so
-deduplicating on ``(query_id, logged_at)`` under a watermark on
-``logged_at`` is exact and its state stays bounded.  The watermarked
+``hourly_search_counts`` has no watermark and no state: it logs the rows of
+each batch, however late, and counts distinct searches when it is read, so
+redeliveries and files that arrive out of order change nothing.  The watermarked
 variants close a window once the event-time watermark passes its end and
 drop rows that arrive later than that.
 """
@@ -14,25 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from summa.functions.times import utc_day, utc_hour
 from summa.operators.merge import write_batch
 from summa.sources.mark_events import valid_events
 
 
-def distinct_search_stream(log: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
-    """Searches with redeliveries dropped (copies are identical, ``logged_at`` included)."""
-    return log.withWatermark("logged_at", dedup_delay).dropDuplicates(["query_id", "logged_at"])
-
-
 def start_hourly_search_counts(
     log_stream: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
     """Log each batch's ``(window_start, query_id, session_id)`` rows, late ones included."""
 
     def write_rows(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.date_trunc("hour", "issued_at").alias("window_start"), "query_id", "session_id")
+        rows = batch.select(utc_hour("issued_at").alias("window_start"), "query_id", "session_id")
         write_batch(rows, output_path, batch_id)
 
-    writer = distinct_search_stream(log_stream).writeStream.foreachBatch(write_rows).option(
+    writer = log_stream.writeStream.foreachBatch(write_rows).option(
         "checkpointLocation", checkpoint_path
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -82,7 +77,7 @@ def start_daily_course_averages_watermarked(
     daily = sets.groupBy("course", F.window("event_time", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("sets"), F.avg(F.col("mark").cast("double")).alias("avg_mark")
     )
-    rows = daily.select("course", F.to_date(F.col("w.start")).alias("day"), "sets", "avg_mark")
+    rows = daily.select("course", utc_day("w.start").alias("day"), "sets", "avg_mark")
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", output_path).option(
         "checkpointLocation", checkpoint_path
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from summa.functions.numbers import format_float
 from summa.functions.text import split_on_commas, split_on_parentheses, split_on_spaces
-from summa.operators.sinks import OverlappingPathsError, sink_overwrite
+from summa.operators.sinks import OverlappingPathsError, sink_key_value
 from summa.plans.grades import run_grade_report
 from summa.plans.text_index import run_inverted_index
 from tests.conftest import read_output, write_files
@@ -121,7 +121,7 @@ def test_output_overlapping_input_is_refused(spark, workdir):
     assert sorted(os.listdir(src)) == sorted(INDEX_INPUT)
     df = spark.createDataFrame([("k", "v")], "k string, v string")
     with pytest.raises(OverlappingPathsError):
-        sink_overwrite(df, "k", "v", src, input_paths=[src])
+        sink_key_value(df, "k", "v", src, [src])
 
 
 SPLIT_CASES = ["a  b", "a b  ", "", "   ", " a", "a", "  a  b  ", "\ta b\t", "é ß"]

@@ -12,7 +12,7 @@ from summa.plans import grades, text_index
 def test_separator_file_count_and_compression(spark, workdir):
     df = spark.createDataFrame([("b", "2"), ("a", "1"), ("c", "3")], "k string, v string").orderBy("k")
     out = os.path.join(workdir, "out")
-    sink_key_value(df, "k", "v", out, sep=";", num_files=1, compression="gzip")
+    sink_key_value(df, "k", "v", out, [], sep=";", num_files=1, compression="gzip")
     parts = [n for n in os.listdir(out) if n.startswith("part-")]
     assert len(parts) == 1 and parts[0].endswith(".gz")
     with gzip.open(os.path.join(out, parts[0]), "rt", encoding="utf-8") as f:
