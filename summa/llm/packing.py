@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from summa.llm.hashing import mix
+from summa.llm.memory import give_back
 from summa.llm.tokens import worker_encoder
 from summa.session import stored
 
@@ -150,5 +151,6 @@ def pack_documents(docs: DataFrame, tokenizer: Broadcast, length: int = 2048, en
         rows.extend(packer.finish())
         if rows:
             yield table(rows)
+        give_back()
 
     return ranges.mapInArrow(pack, PIECES)

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from summa.llm.memory import give_back
+
 #: Kinds found by pattern and checksum alone, then those that the score decides.
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "short_card", "local_phone")
@@ -131,12 +133,14 @@ def mask_personal_data(text: str | None) -> str | None:
 
 def _span_lists(texts: pa.Array) -> pa.Array:
     """The spans of each text."""
+    give_back()
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
     return pa.array([[span._asdict() for span in find_personal_data(text.as_py())] for text in texts], kind)
 
 
 def _masked(texts: pa.Array) -> pa.Array:
     """Each text with its personal data masked."""
+    give_back()
     return pa.array([mask_personal_data(text.as_py()) for text in texts], pa.string())
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from summa.llm.hashing import mix, shingle_set, word_hashes
+from summa.llm.memory import give_back
 from summa.operators.graph import connected_components
 from summa.session import stored
 
@@ -23,6 +24,9 @@ ORDERS = 3
 #: Shingles are counted in blocks of about this many per task.
 BLOCK = 1 << 21
 
+#: So many texts are unpacked at a time.
+SLICE = 1000
+
 #: The most frequent shingles, at most so many, come last in every order.
 COMMON = 1 << 17
 
@@ -43,7 +47,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         empty = pa.nulls(len(values), pa.int64())
         return pa.RecordBatch.from_arrays([empty, empty, empty, pa.array(values), pa.array(times, pa.int64())], names)
 
-    for batch in batches:
+    for batch in (part.slice(at, SLICE) for part in batches for at in range(0, len(part), SLICE)):
         ids, sets = batch["doc_id"], [shingle_set(words) for words in word_hashes(batch["text"].to_pylist())]
         n, prints = pa.array([len(x) for x in sets], pa.int64()), pa.array([_fingerprint(x) for x in sets], pa.int64())
         empty = pa.nulls(len(ids), pa.int64())
@@ -52,8 +56,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if sum(map(len, block)) > BLOCK:
             yield repeated()
             block = []
+            give_back()
     if block:
         yield repeated()
+    block = []
+    give_back()
 
 
 def _in_order(shingles: np.ndarray, common: np.ndarray, order: int) -> np.ndarray:
@@ -73,9 +80,10 @@ def _prefixes(common: Broadcast):
     @F.arrow_udf("array<long>")
     def prefixes(texts: pa.Array) -> pa.Array:
         firsts = []
-        for words in word_hashes(texts.to_pylist()):
-            shingles = shingle_set(words)
-            firsts.append(_in_order(shingles, common.value, 0)[: _prefix_length(len(shingles))].view(np.int64))
+        for at in range(0, len(texts), SLICE):
+            for shingles in map(shingle_set, word_hashes(texts.slice(at, SLICE).to_pylist())):
+                firsts.append(_in_order(shingles, common.value, 0)[: _prefix_length(len(shingles))].view(np.int64))
+        give_back()
         return pa.array(firsts, pa.list_(pa.int64()))
 
     return prefixes
@@ -97,6 +105,7 @@ def _similar(common: Broadcast):
             )
             shared = len(np.intersect1d(a, b, assume_unique=True)) if passed else 0
             linked.append(bool(passed and 100 * shared >= PERCENT * (len(a) + len(b) - shared)))
+        give_back()
         return pa.array(linked)
 
     return similar

@@ -13,11 +13,13 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from summa.llm.memory import give_back
+
 #: Long texts are encoded in segments of about this many characters, and new words in batches of as many.
 SEGMENT = 1 << 20
 
 #: A worker remembers the ids of at most this many words, then starts anew.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 19
 
 #: A word of Latin letters with closing punctuation; the tokenizer always splits between the two and ignores case.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)").fullmatch
@@ -108,12 +110,17 @@ class WordEncoder:
         return b"".join(map(self._encode_segment, segments(text or "")))
 
 
-@lru_cache(maxsize=2)
-def worker_encoder(definition: str) -> WordEncoder:
-    """The encoder of this Python worker, kept from task to task."""
+@lru_cache(maxsize=1)
+def _kept_encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
+def worker_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python worker, kept from task to task; memory of earlier batches is given back first."""
+    give_back()
+    return _kept_encoder(definition)
+
+
 def count_tokens(docs: DataFrame, tokenizer: Broadcast, limit: int = 2048) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens, over_limit)`` for every row of ``docs``.
 
