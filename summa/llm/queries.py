@@ -41,7 +41,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, positions and a digest of the personal data in each document."""
     found = scan_documents(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
-    counts = [F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    kinds = F.transform("found", lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
     digest = F.sha2(span_list(F.col("found"), BASE_KINDS), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), span_list(F.col("found")).alias("spans"))
 
