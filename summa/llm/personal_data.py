@@ -110,11 +110,14 @@ def find_personal_data(text: str | None) -> list[Span]:
             found.append(Span("phone", *match.span(), 1.0))
     doubtful = [Span("iban", *m.span(), 0.9) for m in _IBAN.finditer(text) if mod_97(m[0].replace(" ", ""))]
     doubtful += [_in_context(text, span) for span in numbers if span.kind in _CONTEXT_WORDS]
-    taken = list(found)
+    doubtful = [span for span in doubtful if span.score >= MIN_SCORE]
+    taken = bytearray(len(text) if doubtful else 0)
+    for span in found if doubtful else ():
+        taken[span.start : span.end] = b"x" * (span.end - span.start)
     for span in doubtful:
-        if span.score >= MIN_SCORE and not any(span.start < x.end and x.start < span.end for x in taken):
+        if not any(taken[span.start : span.end]):
             found.append(span)
-            taken.append(span)
+            taken[span.start : span.end] = b"x" * (span.end - span.start)
     return sorted(found, key=lambda span: (KINDS.index(span.kind), span.start))
 
 
