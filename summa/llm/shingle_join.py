@@ -163,7 +163,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = stored(classes, "equal-sets")
     firsts = classes.select(F.col("first").alias("doc_id"), "n").distinct()
     prefixes = docs.select("doc_id", _prefixes(common)("text").alias("prefix")).join(firsts, "doc_id")
-    elements = prefixes.select("doc_id", "n", F.posexplode("prefix").alias("at", "element"))
+    # The outer form keeps Spark from filtering by the prefixes first, which would compute them twice.
+    elements = prefixes.select("doc_id", "n", F.posexplode_outer("prefix").alias("at", "element"))
     holders = Window.partitionBy("element").orderBy("doc_id")
     first_holder = lambda name: F.first(name).over(holders)
     shared = elements.select(
