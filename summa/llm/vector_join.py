@@ -138,7 +138,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataF
     def cells(embeddings: pa.Array) -> pa.Array:
         return pa.array(cells_of(unit_rows(embeddings.to_pylist(), dimensions), pivots.value, radius), pa.list_(pa.int32()))
 
-    placed = distinct.withColumn("cells", cells("embedding")).select("*", F.posexplode("cells").alias("visit", "cell"))
+    # The outer form keeps Spark from filtering by the cells first, which would compute them twice.
+    placed = distinct.withColumn("cells", cells("embedding")).select("*", F.posexplode_outer("cells").alias("visit", "cell"))
     placed = stored(placed.withColumn("visit", F.col("visit") > 0).drop("cells", "h"), "placed-vectors")
     blocks = placed.groupBy("cell").agg(
         F.ceil(F.sum((~F.col("visit")).cast("int")) / BLOCK_ROWS).cast("int").alias("own"),
