@@ -9,6 +9,7 @@ line splits into terms on U+0020 as in the text-file index.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -154,13 +155,12 @@ def store_document_index(versions: DataFrame, index_path: str, buckets: int = 64
 
     Two tables are written under ``index_path``: ``postings``, the long-form
     index partitioned by a hash bucket of the term, and ``documents``, the
-    current version of every document seen (deleted ones included), which
-    later merges compare against.
+    versions merged so far of every document seen (deleted ones included),
+    which later merges compare against.
     """
     current = current_rows(versions)
-    _bucketed(long_index(live_documents(current)), buckets).write.mode("overwrite").partitionBy("bucket").parquet(
-        f"{index_path}/postings"
-    )
+    postings = _bucketed(long_index(live_documents(current)), buckets).hint("rebalance", "bucket")
+    postings.write.mode("overwrite").partitionBy("bucket").parquet(f"{index_path}/postings")
     current.select("doc_id", "version").write.mode("overwrite").parquet(f"{index_path}/documents")
 
 
@@ -173,41 +173,42 @@ def merge_document_changes(spark: SparkSession, index_path: str, changes: DataFr
     merging the same change set twice gives the same table.  Only the term
     buckets touched by the change are rewritten (dynamic partition
     overwrite); each rewritten bucket keeps a marker row, so a bucket whose
-    terms all lose their postings is emptied too.
+    terms all lose their postings is emptied too.  The merged versions are
+    appended to ``documents`` last: a merge that was interrupted before that
+    is simply done again.
     """
     checkpoint_dir(spark)
     postings_path, documents_path = f"{index_path}/postings", f"{index_path}/documents"
     stored = spark.read.schema(POSTINGS).parquet(postings_path).where(F.col("term").isNotNull())
-    seen = spark.read.schema(DOCUMENTS).parquet(documents_path)
+    seen = spark.read.schema(DOCUMENTS).parquet(documents_path).groupBy("doc_id").agg(F.max("version").alias("stored_version"))
     latest = current_rows(changes)
     newer = (
-        latest.join(seen.withColumnRenamed("version", "stored_version"), "doc_id", "left")
+        latest.join(seen, "doc_id", "left")
         .where(F.col("stored_version").isNull() | (F.col("version") > F.col("stored_version")))
         .drop("stored_version")
         .checkpoint()
     )
     changed_ids = newer.select("doc_id")
     new_rows = _bucketed(long_index(live_documents(newer)), buckets)
-    touched = (
-        stored.join(changed_ids, "doc_id", "left_semi").select("bucket").union(new_rows.select("bucket")).distinct()
+    touched = saved(
+        stored.join(changed_ids, "doc_id", "left_semi").select("bucket").union(new_rows.select("bucket")).distinct(),
+        "touched-buckets",
     )
-    kept = stored.join(touched, "bucket", "left_semi").join(changed_ids, "doc_id", "left_anti")
+    numbers = [row.bucket for row in touched.collect()]
+    kept = stored.where(F.col("bucket").isin(numbers)).join(changed_ids, "doc_id", "left_anti")
     markers = touched.select(
         F.lit(None).cast("string").alias("term"), F.lit(None).cast("bigint").alias("doc_id"),
         F.lit(None).cast("bigint").alias("tf"), "bucket",
     )
     columns = ["term", "doc_id", "tf", "bucket"]
     merged = kept.select(*columns).unionByName(new_rows.select(*columns)).unionByName(markers).checkpoint()
-    documents = (
-        seen.join(changed_ids, "doc_id", "left_anti").unionByName(newer.select("doc_id", "version")).checkpoint()
-    )
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", "bucket").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(postings_path)
     )
-    documents.write.mode("overwrite").parquet(documents_path)
+    newer.select("doc_id", "version").write.mode("append").parquet(documents_path)
 
 
 def read_stored_index(spark: SparkSession, index_path: str) -> DataFrame:
@@ -251,32 +252,61 @@ def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame
     return keyed.join(groups, ["digest", "chars"]).select("doc_id", "group_id", "size")
 
 
-def document_shingles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(id, element)``: distinct word 3-shingles of each live document's lower-cased body."""
-    docs = _live(spark, tables_dir).select("doc_id", white_space_tokens(fold_case("body")).alias("tokens"))
+def _shingled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(doc_id, tokens)`` of each live document's lower-cased body."""
+    return _live(spark, tables_dir).select("doc_id", white_space_tokens(fold_case("body")).alias("tokens"))
+
+
+def document_shingles(docs: DataFrame) -> DataFrame:
+    """``(id, element)``: distinct word 3-shingles of documents given as ``(doc_id, tokens)``."""
     return docs.select(F.col("doc_id").alias("id"), F.explode(shingles("tokens")).alias("element"))
 
 
+def _representatives(docs: DataFrame) -> DataFrame:
+    """``(doc_id, first)``: the smallest document with the same tokens."""
+    keyed = saved(docs.select("doc_id", F.sha2(F.array_join("tokens", " "), 256).alias("digest")), "text-digests")
+    return keyed.join(keyed.groupBy("digest").agg(F.min("doc_id").alias("first")), "digest").select("doc_id", "first")
+
+
+def _distinct_pairs(docs: DataFrame, members: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The pairs that ``find`` returns when only one document of each text is compared."""
+    firsts = members.where("doc_id = first").select("doc_id")
+    return find(document_shingles(docs.join(firsts, "doc_id", "left_semi")))
+
+
+def _all_pairs(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``(doc_a, doc_b, similarity)``: distinct texts are compared, then each pair of texts stands for its documents."""
+    members = saved(_representatives(docs), "text-members")
+    same = members.where("doc_id <> first").select("first").distinct()
+    pairs = _distinct_pairs(docs, members, find).union(same.select("first", "first", F.lit(1.0)))
+    a, b = members.toDF("doc_a", "id_a"), members.toDF("doc_b", "id_b")
+    both = pairs.toDF("id_a", "id_b", "similarity").join(a, "id_a").join(b, "id_b").where("id_a <> id_b or doc_a < doc_b")
+    return both.select(F.least("doc_a", "doc_b").alias("doc_a"), F.greatest("doc_a", "doc_b").alias("doc_b"), "similarity")
+
+
 def near_duplicate_pairs(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """``(doc_a, doc_b, similarity)`` for every document pair with shingle Jaccard >= ``threshold``."""
-    pairs = jaccard_pairs(document_shingles(spark, tables_dir), threshold)
-    return pairs.select(F.col("id_a").alias("doc_a"), F.col("id_b").alias("doc_b"), "similarity")
+    return _all_pairs(_shingled_documents(spark, tables_dir), lambda elements: jaccard_pairs(elements, threshold))
 
 
 def near_duplicate_pairs_approx(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Near-duplicate pairs found by MinHash LSH; each returned similarity is exact, recall is about 99 %."""
-    pairs = approximate_jaccard_pairs(document_shingles(spark, tables_dir), threshold)
-    return pairs.select(F.col("id_a").alias("doc_a"), F.col("id_b").alias("doc_b"), "similarity")
+    return _all_pairs(
+        _shingled_documents(spark, tables_dir), lambda elements: approximate_jaccard_pairs(elements, threshold)
+    )
 
 
 def near_duplicate_clusters(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """``(doc_id, cluster_id, size, keep)``: connected components of the near-duplicate graph.
 
     Only components of two or more documents are listed; ``keep`` marks the
-    smallest ``doc_id`` of each, which is also the cluster id.
+    smallest ``doc_id`` of each, which is also the cluster id.  Copies are
+    linked to the smallest document with their text and not compared.
     """
-    pairs = near_duplicate_pairs(spark, tables_dir, threshold)
-    comps = connected_components(pairs.select(F.col("doc_a").alias("src"), F.col("doc_b").alias("dst")))
+    docs = _shingled_documents(spark, tables_dir)
+    members = saved(_representatives(docs), "text-members")
+    pairs = _distinct_pairs(docs, members, lambda elements: jaccard_pairs(elements, threshold))
+    comps = connected_components(members.union(pairs.select("id_a", "id_b")).toDF("src", "dst"))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comps.join(sizes, "component").select(
         F.col("node").alias("doc_id"), F.col("component").alias("cluster_id"), "size",

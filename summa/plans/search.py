@@ -8,7 +8,7 @@ Documents and terms are those of the folded inverted index.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from summa.functions.text import fold_case, phrase_terms, split_on_spaces
@@ -129,26 +129,26 @@ def zero_result_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(query_id, doc, matches)``: occurrences of quoted phrases as consecutive tokens of one line.
 
-    Each phrase term is joined with the positions where that term occurs;
-    a match is a line and start position reached by every term of the
-    phrase at its offset.
+    Each distinct phrase is looked up once.  Only the places of its rarest
+    term are candidates; the line around each is then compared with the
+    whole phrase.
     """
-    phrases = _searches(spark, tables_dir).select("query_id", phrase_terms("query_text").alias("phrase"))
-    phrases = phrases.where(F.size("phrase") > 0)
-    parts = phrases.select(
-        "query_id", F.size("phrase").alias("length"), F.posexplode("phrase").alias("offset", "term")
+    searches = _searches(spark, tables_dir).select("query_id", phrase_terms("query_text").alias("phrase"))
+    searches = searches.where(F.size("phrase") > 0)
+    parts = searches.select("phrase").distinct().select("phrase", F.posexplode("phrase").alias("offset", "term"))
+    lines = _folded_lines(spark, tables_dir).select("path", "byte_offset", "doc", split_on_spaces("line").alias("words"))
+    places = lines.select("path", "byte_offset", F.posexplode("words").alias("position", "term"))
+    places = stored(places.join(parts.select("term").distinct(), "term", "left_semi"), "phrase-terms")
+    counts = places.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    rarest = parts.join(counts, "term", "left").groupBy("phrase").agg(
+        F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "term")).alias("r")
+    ).where("r.n > 0").select("phrase", "r.offset", "r.term")
+    starts = rarest.join(places, "term").where("position >= offset").select(
+        "phrase", "path", "byte_offset", (F.col("position") - F.col("offset") + 1).alias("start")
     )
-    lines = _folded_lines(spark, tables_dir)
-    tokens = lines.select("path", "byte_offset", "doc", F.posexplode(split_on_spaces("line")).alias("position", "term"))
-    tokens = tokens.join(parts.select("term").distinct(), "term", "left_semi")
-    hits = parts.join(tokens, "term").select(
-        "query_id", "length", "path", "byte_offset", "doc", (F.col("position") - F.col("offset")).alias("start"), "offset"
-    )
-    starts = hits.groupBy("query_id", "length", "path", "byte_offset", "doc", "start").agg(
-        F.count_distinct("offset").alias("found")
-    )
-    matches = starts.where((F.col("found") == F.col("length")) & (F.col("start") >= 0))
-    return matches.groupBy("query_id", "doc").agg(F.count(F.lit(1)).alias("matches"))
+    found = starts.join(lines, ["path", "byte_offset"]).where(F.slice("words", F.col("start"), F.size("phrase")) == F.col("phrase"))
+    matches = found.groupBy("phrase", "doc").agg(F.count(F.lit(1)).alias("matches"))
+    return searches.join(matches, "phrase").select("query_id", "doc", "matches")
 
 
 def query_term_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,44 +164,51 @@ def query_term_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _deletions(s):
-    """Strings made by deleting one code point of ``s``."""
-    return F.transform(
-        F.sequence(F.lit(1), F.length(s)),
-        lambda i: F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, F.length(s))),
-    )
+def _segment(length: Column, i: Column, parts: int) -> tuple[Column, Column]:
+    """Start (from 0) and length of segment ``i`` of a term cut into ``parts`` nearly equal segments."""
+    start, end = F.floor(i * length / parts), F.floor((i + 1) * length / parts)
+    return start.cast("int"), (end - start).cast("int")
+
+
+def term_segments(terms: DataFrame, max_edits: int) -> DataFrame:
+    """``terms`` once for each of its ``max_edits + 1`` segments, with ``length``, ``i`` and ``segment``."""
+    rows = terms.select("*", F.length("term").alias("length"), F.explode(F.sequence(F.lit(0), F.lit(max_edits))).alias("i"))
+    start, size = _segment(F.col("length"), F.col("i"), max_edits + 1)
+    return rows.withColumn("segment", F.substring("term", start + 1, size))
 
 
-def deletion_variants(df: DataFrame, term_col: str, max_edits: int) -> DataFrame:
-    """Add ``variant`` rows: every string reachable from the term by up to ``max_edits`` deletions.
+def segment_matches(vocabulary: DataFrame, max_edits: int) -> DataFrame:
+    """``vocabulary`` (column ``suggestion``) with every ``length, i, segment`` a similar term may have.
 
-    Each level is projected as its own column before the next is derived
-    from it, so no level is computed twice.
+    Fewer edits than segments leave one segment unchanged, moved by no more
+    places than there are edits.  The number of rows per term is fixed,
+    however long the term is.
     """
-    out = df.withColumn("_level", F.array(F.col(term_col))).withColumn("_all", F.col("_level"))
-    for _ in range(max_edits):
-        nxt = F.array_distinct(
-            F.flatten(F.transform("_level", lambda s: F.when(F.length(s) > 0, _deletions(s)).otherwise(F.array())))
-        )
-        out = out.withColumn("_level", nxt).withColumn("_all", F.concat("_all", "_level"))
-    return out.select(*df.columns, F.explode(F.array_distinct("_all")).alias("variant"))
+    n, around = F.length("suggestion"), F.sequence(F.lit(-max_edits), F.lit(max_edits))
+    rows = vocabulary.select("*", F.explode(F.transform(around, lambda d: n + d)).alias("length")).where("length > 0")
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(max_edits))).alias("i"))
+    start, size = _segment(F.col("length"), F.col("i"), max_edits + 1)
+    rows = rows.select("*", start.alias("_start"), size.alias("_size"))
+    places = F.filter(F.transform(around, lambda d: F.col("_start") + d), lambda p: (p >= 0) & (p + F.col("_size") <= n))
+    segments = F.array_distinct(F.transform(places, lambda p: F.substring("suggestion", p + 1, F.col("_size"))))
+    return rows.select(*vocabulary.columns, "length", "i", F.explode(segments).alias("segment"))
 
 
 def spelling_suggestions(spark: SparkSession, tables_dir: str, max_distance: int = 2) -> DataFrame:
     """``(term, suggestion, distance, cf)``: the closest indexed term for each query term with no match.
 
-    Candidates come from shared deletion variants (two strings within
-    Levenshtein distance d share a string reachable by at most d deletions
-    from each), so no query term is compared with the whole vocabulary;
+    Candidates share a segment (of d + 1 segments of a term, d edits leave
+    one unchanged), so no query term is compared with the whole vocabulary;
     each candidate is then measured exactly.  Ties go to the larger
     ``cf``, then the smaller term.
     """
     vocab = folded_frequency(spark, tables_dir).where(F.col("term") != "").groupBy("term").agg(F.sum("tf").alias("cf"))
+    vocab = stored(vocab, "vocabulary")
     asked = search_terms(_searches(spark, tables_dir)).select("term").distinct()
     unknown = asked.join(vocab, "term", "left_anti")
-    q = deletion_variants(unknown.select("term"), "term", max_distance)
-    v = deletion_variants(vocab.select(F.col("term").alias("suggestion"), "cf"), "suggestion", max_distance)
-    candidates = q.join(v, "variant").select("term", "suggestion", "cf").distinct()
+    similar = segment_matches(vocab.select(F.col("term").alias("suggestion"), "cf"), max_distance)
+    candidates = term_segments(unknown.select("term"), max_distance).join(similar, ["length", "i", "segment"])
+    candidates = candidates.select("term", "suggestion", "cf").distinct()
     measured = candidates.withColumn("distance", F.levenshtein("term", "suggestion", max_distance)).where(
         (F.col("distance") >= 0) & (F.col("distance") <= max_distance)
     )

@@ -11,7 +11,7 @@ from tests.compare import duck_rows
 
 
 def _shingle_sets(spark, tables):
-    rows = documents.document_shingles(spark, tables).collect()
+    rows = documents.document_shingles(documents._shingled_documents(spark, tables)).collect()
     sets = defaultdict(set)
     for r in rows:
         sets[r.id].add(r.element)
