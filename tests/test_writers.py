@@ -69,6 +69,16 @@ def test_an_index_can_be_refreshed_from_nothing(spark, tables):
     assert refreshed.exceptAll(documents.document_index(spark, tables)).count() == 0 and refreshed.count() > 0
 
 
+def test_merging_document_changes_twice_changes_nothing(spark, tables, workdir):
+    versions = documents.read_doc_versions(spark, tables)
+    index = f"{workdir}/index"
+    documents.store_document_index(versions.where("version = 1"), index, buckets=4)
+    for _ in range(2):
+        documents.merge_document_changes(spark, index, versions.where("version > 1"), buckets=4)
+    got = {r.term: r.postings for r in documents.read_stored_index(spark, index).collect()}
+    assert got == {r.term: r.postings for r in documents.document_index(spark, tables).collect()}
+
+
 def test_searches_are_counted_whatever_the_order_of_files(spark, tables, workdir):
     log = spark.read.parquet(f"{tables}/search_log.parquet")
     log.repartition(48).write.parquet(f"{workdir}/log")
