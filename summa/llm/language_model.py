@@ -5,173 +5,172 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from summa.llm.hashing import word_hashes
+from summa.llm.hashing import mix, word_hashes
+from summa.llm.memory import give_back
 
-#: What a word costs when its bigram is known from no other document.
+#: What a word costs each time that its context is cut because no other document has both.
 BACKOFF = 0.4
 
-#: Text bytes whose words one bucket of the count tables should hold.
+#: Words of context and the word itself.
+ORDER = 2
+
+#: Text bytes whose runs of words one bucket of the count table should hold.
 BUCKET_BYTES = 16 << 20
 
-#: Packed words of many documents: ids and lengths once for each document, then the words of all.
-PACKED = "bucket int, docs binary, lengths binary, words binary, following binary"
+#: Characters of the documents that ask for their counts together.
+CHUNK_CHARS = 8 << 20
+
+#: A chunk's documents with their words, or (``docs`` is null) distinct runs of words with their counts.
+PACKED = "bucket int, chunk long, docs array<bigint>, lengths array<bigint>, words binary, counts binary"
+_ARROW = pa.schema([
+    ("bucket", pa.int32()), ("chunk", pa.int64()), ("docs", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
+    ("words", pa.binary()), ("counts", pa.binary()),
+])
+SCORES = "doc_id long, n_words long, log_score double"
 
-#: What the first step leaves for the second: ``scores`` of documents, words to ``look_up`` and ``counts`` of words.
-PARTS = "bucket int, kind string, docs binary, lengths binary, words binary"
 
-END = np.uint64(0)
+def _pack(values: np.ndarray) -> bytes:
+    """The lowest bytes of all values, then the next ones: equal high bytes compress to nothing."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _runs(docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct neighbours and how often each is repeated."""
-    starts = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1))
-    return docs[starts], np.diff(np.append(starts, len(docs)))
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
-def _bytes(words: np.ndarray) -> bytes:
-    """Five low bytes of each value."""
-    return np.ascontiguousarray(words.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()
+def _rows(rows: list[tuple]) -> list[pa.Array]:
+    return [pa.array(column, field.type) for column, field in zip(zip(*rows), _ARROW)]
 
 
-def _values(data: list[bytes]) -> np.ndarray:
-    packed = np.frombuffer(b"".join(data), dtype=np.uint8).reshape(-1, 5)
-    values = np.zeros((len(packed), 8), dtype=np.uint8)
-    values[:, :5] = packed
-    return values.view("<u8").ravel()
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[int | None], list[str | None]]]:
+    """Documents in groups of about ``CHUNK_CHARS``, each with a number of its own."""
+    chunk, docs, texts, size = 0, [], [], 0
+    for batch in batches:
+        for part, doc, text in zip(*(batch[name].to_pylist() for name in ("part", "row_id", "text"))):
+            docs.append(doc)
+            texts.append(text)
+            size += len(text or "") + 16
+            if size >= CHUNK_CHARS:
+                yield (part << 32) + chunk, docs, texts
+                chunk, docs, texts, size = chunk + 1, [], [], 0
+    if docs:
+        yield (part << 32) + chunk, docs, texts
 
 
-def _documents(rows: pd.DataFrame) -> np.ndarray:
-    ids = np.frombuffer(b"".join(rows["docs"]), dtype="<i8")
-    return np.repeat(ids, np.frombuffer(b"".join(rows["lengths"]), dtype="<u4"))
+def _runs(words: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Hashes of all runs of 1 to ``order`` words within a document, and for each length where its runs end."""
+    places = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    runs, ends, longer = [words], [np.arange(len(words))], words
+    for n in range(1, order):
+        longer = np.concatenate([words[:1], mix(mix(longer[:-1]) + words[1:])])
+        ends.append(np.flatnonzero(places >= n))
+        runs.append(longer[ends[-1]])
+    return np.concatenate(runs), ends
 
 
-def _explode(buckets: int):
-    """Bigrams of each document, dealt to buckets by the hash of their first word."""
+def _explode(buckets: int, order: int = ORDER):
+    """The documents of each chunk, and how often it has each run of words, dealt to buckets by the run's hash."""
+    bounds = np.array([(b << 64) // buckets for b in range(1, buckets)], dtype=np.uint64)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = list(word_hashes(batch["text"].to_pylist()))
-            lengths = np.array([len(w) for w in words], dtype=np.int64)
-            docs = np.repeat(batch["row_id"].to_numpy(), lengths)
-            first = (np.concatenate([*words, np.zeros(0, np.uint64)]) >> np.uint64(24)) + np.uint64(1)
-            second = np.append(first[1:], END)
-            second[np.cumsum(lengths[lengths > 0]) - 1] = END
-            bucket = (first % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            rows = []
-            for b in np.flatnonzero(np.diff(ends)):
-                part = order[ends[b] : ends[b + 1]]
-                ids, times = _runs(docs[part])
-                rows.append((int(b), ids.astype("<i8").tobytes(), times.astype("<u4").tobytes(), _bytes(first[part]), _bytes(second[part])))
-            if rows:
-                kinds = [pa.int32(), *[pa.binary()] * 4]
-                names = ["bucket", "docs", "lengths", "words", "following"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+        for chunk, docs, texts in _chunks(batches):
+            hashes = list(word_hashes(texts))
+            lengths = np.array([len(h) for h in hashes], dtype=np.int64)
+            words = np.concatenate(hashes)
+            del hashes, texts
+            vocabulary, ids = np.unique(words, return_inverse=True)
+            rows = [(int(mix(np.array([chunk], np.uint64))[0]) % buckets, chunk, docs, lengths, _pack(vocabulary), _pack(ids))]
+            runs, counts = np.unique(_runs(words, lengths, order)[0], return_counts=True)
+            ends = [0, *np.searchsorted(runs, bounds), len(runs)]
+            rows += [
+                (b, chunk, None, None, _pack(runs[start:end]), _pack(counts[start:end]))
+                for b, (start, end) in enumerate(zip(ends, ends[1:])) if end > start
+            ]
+            yield pa.RecordBatch.from_arrays(_rows(rows), schema=_ARROW)
+            del rows, runs, counts, words, ids
+            give_back()
 
     return explode
 
 
-def _score_bigrams(buckets: int):
-    def score(rows: pd.DataFrame) -> pd.DataFrame:
-        """Scores of bigrams that another document has too; the other words go on to the bucket of their own counts."""
-        docs, first, second = _documents(rows), _values(rows["words"].tolist()), _values(rows["following"].tolist())
-        inside = second != END
-        words, at, times = np.unique(first, return_inverse=True, return_counts=True)
-        docs, second, context = docs[inside], second[inside], at[inside]
-        order = np.lexsort((docs, second, context))
-        docs, second, context = docs[order], second[order], context[order]
-        new = np.ones(len(docs), dtype=bool)
-        new[1:] = (context[1:] != context[:-1]) | (second[1:] != second[:-1])
-        own_new = new.copy()
-        own_new[1:] |= docs[1:] != docs[:-1]
-        count = lambda starts: np.diff(np.append(np.flatnonzero(starts), len(docs)))[np.cumsum(starts) - 1]
-        others = count(new) - count(own_new)
-        seen = others > 0
-        ids, where = np.unique(docs[seen], return_inverse=True)
-        sums = np.bincount(where, np.log(others[seen]) - np.log(times[context[seen]]), minlength=len(ids))
-        own = int(rows["bucket"].iloc[0])
-        parts = [
-            (own, "scores", ids.astype("<i8").tobytes(), None, sums.astype("<f8").tobytes()),
-            (own, "counts", None, times.astype("<u4").tobytes(), _bytes(words)),
-        ]
-        target = (second[~seen] % np.uint64(buckets)).astype(np.int64)
-        order = np.lexsort((docs[~seen], target))
-        target, ids, missing = target[order], docs[~seen][order], second[~seen][order]
-        ends = np.searchsorted(target, np.arange(buckets + 1))
-        for b in np.flatnonzero(np.diff(ends)):
-            runs, lengths = _runs(ids[ends[b] : ends[b + 1]])
-            packed = runs.astype("<i8").tobytes(), lengths.astype("<u4").tobytes(), _bytes(missing[ends[b] : ends[b + 1]])
-            parts.append((int(b), "look_up", *packed))
-        return pd.DataFrame(parts, columns=["bucket", "kind", "docs", "lengths", "words"])
-
-    return score
-
-
-def _score_words(total: int, buckets: int):
-    def score(rows: pd.DataFrame) -> pd.DataFrame:
-        """The scores so far and those of backed-off words: their share of the corpus, discounted."""
-        scores, counts, looked_up = (rows[rows["kind"] == kind] for kind in ("scores", "counts", "look_up"))
-        words = _values(counts["words"].tolist())
-        times = np.frombuffer(b"".join(counts["lengths"]), dtype="<u4")
-        logs = np.log(BACKOFF * times[np.searchsorted(words, _values(looked_up["words"].tolist()))] / total)
-        docs = np.concatenate([np.frombuffer(b"".join(scores["docs"]), dtype="<i8"), _documents(looked_up)])
-        ids, where = np.unique(docs, return_inverse=True)
-        sums = np.concatenate([np.frombuffer(b"".join(scores["words"]), dtype="<f8"), logs])
-        sums = np.bincount(where, sums, minlength=len(ids))
-        target = ids % buckets
-        order = np.argsort(target, kind="stable")
-        ends = np.searchsorted(target[order], np.arange(buckets + 1))
-        parts = [(int(b), order[ends[b] : ends[b + 1]]) for b in np.flatnonzero(np.diff(ends))]
-        return pd.DataFrame(
-            [(b, ids[part].astype("<i8").tobytes(), sums[part].tobytes()) for b, part in parts], columns=["part", "docs", "scores"]
-        )
+def _count(table: pa.Table) -> pa.Table:
+    """Answer each chunk with the corpus counts of its runs, in the order it asked; documents pass unchanged."""
+    rows = [tuple(row.values()) for row in table.to_pylist()]
+    asked = [row for row in rows if row[2] is None]
+    answers = [row for row in rows if row[2] is not None]
+    if asked:
+        runs = [_unpack(row[4]) for row in asked]
+        ends = np.cumsum([len(part) for part in runs])
+        counts = np.concatenate([_unpack(row[5]) for row in asked])
+        _, at = np.unique(np.concatenate(runs), return_inverse=True)
+        totals = np.split(np.bincount(at, counts)[at].astype(np.int64), ends[:-1])
+        answers += [(*row[:4], None, _pack(part)) for row, part in zip(asked, totals)]
+    give_back()
+    return pa.Table.from_arrays(_rows(answers), schema=_ARROW)
+
+
+def _score(total: int, order: int):
+    def score(table: pa.Table) -> pa.Table:
+        """Scores of a chunk's documents from the corpus counts of their runs of words."""
+        rows = sorted((tuple(row.values()) for row in table.to_pylist()), key=lambda row: (row[2] is None, row[0]))
+        _, _, docs, lengths, vocabulary, ids = rows[0]
+        lengths = np.array(lengths, dtype=np.int64)
+        words = _unpack(vocabulary)[_unpack(ids).astype(np.int64)]
+        owner = np.repeat(np.arange(len(docs)), lengths)
+        runs, ends = _runs(words, lengths, order)
+        sorting = np.argsort(runs, kind="stable")
+        runs, owners = runs[sorting], np.concatenate([owner[end] for end in ends])[sorting]
+        new = np.diff(runs, prepend=~runs[:1]) != 0
+        new_here = new | (np.diff(owners, prepend=-1) != 0)
+        answers = np.concatenate([np.zeros(0, np.uint64), *(_unpack(row[5]) for row in rows[1:])]).astype(np.int64)
+        everywhere, here = np.empty((2, len(runs)), dtype=np.int64)
+        everywhere[sorting] = answers[np.cumsum(new) - 1]
+        here[sorting] = np.diff(np.append(np.flatnonzero(new_here), len(runs)))[np.cumsum(new_here) - 1]
+        context, at = everywhere[: len(words)], len(words)
+        logs = np.log(context / total)
+        for end in ends[1:]:
+            count = everywhere[at : at + len(end)]
+            others = count - here[at : at + len(end)]
+            logs[end] = np.where(others > 0, np.log(np.maximum(others, 1) / context[end - 1]), np.log(BACKOFF) + logs[end])
+            context = np.zeros(len(words), dtype=np.int64)
+            context[end] = count
+            at += len(end)
+        logs[(np.cumsum(lengths) - lengths)[lengths > 0]] = 0
+        sums = np.bincount(owner, logs, minlength=len(docs))
+        give_back()
+        return pa.table({"doc_id": pa.array(docs, pa.int64()), "n_words": lengths, "log_score": sums})
 
     return score
 
 
-def _sum_documents(rows: pd.DataFrame) -> pd.DataFrame:
-    """One score for each document from those of all buckets."""
-    docs = np.frombuffer(b"".join(rows["docs"]), dtype="<i8")
-    ids, where = np.unique(docs, return_inverse=True)
-    scores = np.frombuffer(b"".join(rows["scores"]), dtype="<f8")
-    return pd.DataFrame({"row_id": ids, "sum": np.bincount(where, scores, minlength=len(ids))})
-
-
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """``(doc_id, n_words, log_score, mean_log_score)`` for every row of ``docs``.
 
     The score of a word after another is the share of that bigram among all
     that start alike, or 0.4 times the word's share of the corpus if no other
     document has the bigram; a document's own bigrams aren't evidence for it.
-    Both counts come from all documents.  The bigrams are packed and dealt by
-    the hash of their first word, so that one shuffle brings each part of the
-    count table together with the bigrams to score, and a second one carries
-    only words to back off for.  Buckets grow in number with the corpus, and
-    words are told apart by 40 bits of their hash.
-
-    Texts with fewer than two words have a score of 0 and a null mean.  A
-    ``doc_id`` is expected to name one text: rows that repeat it are scored
-    together, and rows with a null id aren't scored.  Other columns aren't read.
+    Both counts come from all documents.  With a higher ``order`` longer
+    contexts are tried first in the same way.
+
+    Documents are taken in chunks.  A chunk asks once for each distinct word
+    and bigram it has, however often they occur, so that even those found in
+    every document bring one small row from each chunk to the bucket that
+    counts them.  Buckets grow in number with the corpus.
+
+    Texts with fewer than two words have a score of 0 and a null mean.  Rows
+    that repeat a ``doc_id`` or have none are scored as documents of their own.
+    Other columns aren't read.
     """
     n_words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     size, total = docs.agg(F.sum(F.octet_length("text")), F.sum(n_words)).first()
     buckets = max(16, (size or 0) // BUCKET_BYTES)
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("row_id"), "text")
-    grams = texts.mapInArrow(_explode(buckets), PACKED)
-    parts = grams.groupBy("bucket").applyInPandas(_score_bigrams(buckets), PARTS)
-    scores = parts.groupBy("bucket").applyInPandas(
-        _score_words(total or 1, buckets), "part int, docs binary, scores binary"
-    )
-    scores = scores.groupBy("part").applyInPandas(_sum_documents, "row_id long, sum double")
-    counted = docs.select("doc_id", n_words.alias("n_words"))
-    log_score = F.coalesce("sum", F.lit(0.0))
-    return counted.join(scores, F.col("doc_id") == F.col("row_id"), "left").select(
-        "doc_id", "n_words", log_score.alias("log_score"),
-        F.when(F.col("n_words") > 1, log_score / (F.col("n_words") - 1)).alias("mean_log_score"),
-    )
+    texts = docs.select(F.spark_partition_id().alias("part"), F.col("doc_id").cast("long").alias("row_id"), "text")
+    asked = texts.mapInArrow(_explode(buckets, order), PACKED)
+    answered = asked.groupBy("bucket").applyInArrow(_count, PACKED)
+    scores = answered.groupBy("chunk").applyInArrow(_score(total or 1, order), SCORES)
+    mean = F.when(F.col("n_words") > 1, F.col("log_score") / (F.col("n_words") - 1))
+    return scores.withColumn("mean_log_score", mean)

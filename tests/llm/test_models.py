@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import STAGES, run
@@ -31,6 +32,16 @@ def test_scores_match_plain_counts(spark, monkeypatch):
         assert (r.mean_log_score is None) == (r.n_words < 2)
 
 
+def test_a_word_in_every_document_is_spread_over_all_buckets(monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK_CHARS", 500, raising=False)
+    rows = {"part": [0] * 20_000, "row_id": range(20_000), "text": ["the cat and the dog"] * 20_000}
+    sizes = Counter()
+    for batch in language_model._explode(16)(iter([pa.RecordBatch.from_pydict(rows)])):
+        for row in batch.to_pylist():
+            sizes[row["bucket"]] += sum(len(value) for value in row.values() if isinstance(value, bytes))
+    assert max(sizes.values()) < 0.2 * sum(sizes.values())
+
+
 def test_no_documents_have_no_scores(spark):
     assert score_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
