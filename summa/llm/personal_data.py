@@ -29,8 +29,21 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _DIGITS = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=\x20?[A-Z0-9])")
 _NOT_DIGIT = re.compile(r"[^0-9]")
+
+#: Characters of an account number, spaces left out, and the countries whose numbers have that many.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN_REST = {
+    country: re.compile(rf"(?:\x20?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])")
+    for length, countries in _IBAN_LENGTHS.items() for country in countries.split()
+}
+_OTHER_REST = re.compile(r"(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 _CONTEXT_WORDS = {
     "iban": re.compile(r"\b(?:iban|account|konto|compte|cuenta|bank)", re.IGNORECASE),
     "short_card": re.compile(r"\b(?:card|visa|amex|credit|karte|carte|tarjeta)", re.IGNORECASE),
@@ -83,6 +96,17 @@ def _digit_groups(text: str) -> Iterator[Span]:
             yield Span("local_phone", *match.span(), 0.5)
 
 
+def _account_numbers(text: str) -> Iterator[Span]:
+    """Account numbers as long as their country's are; for an unknown country all that could belong to one."""
+    free = 0
+    for match in _IBAN_START.finditer(text):
+        start = match.start()
+        rest = _IBAN_REST.get(match[0][:2], _OTHER_REST).match(text, match.end()) if start >= free else None
+        if rest and mod_97(text[start : rest.end()].replace(" ", "")):
+            yield Span("iban", start, rest.end(), 0.9)
+            free = rest.end()
+
+
 def _in_context(text: str, span: Span) -> Span:
     near = _CONTEXT_WORDS[span.kind].search(text, max(0, span.start - CONTEXT), span.start)
     return span._replace(score=min(1.0, span.score + 0.3 * bool(near)))
@@ -108,7 +132,7 @@ def find_personal_data(text: str | None) -> list[Span]:
     for match in _PHONE.finditer(text) if "+" in text else ():
         if 8 <= len(_NOT_DIGIT.sub("", match[0])) <= 15:
             found.append(Span("phone", *match.span(), 1.0))
-    doubtful = [Span("iban", *m.span(), 0.9) for m in _IBAN.finditer(text) if mod_97(m[0].replace(" ", ""))]
+    doubtful = list(_account_numbers(text))
     doubtful += [_in_context(text, span) for span in numbers if span.kind in _CONTEXT_WORDS]
     doubtful = [span for span in doubtful if span.score >= MIN_SCORE]
     taken = bytearray(len(text) if doubtful else 0)

@@ -57,6 +57,14 @@ def test_checksums_and_context_decide_the_doubtful_kinds():
     assert mask_personal_data(None) is None and find_personal_data(None) == []
 
 
+# The account numbers below are made up for the test.
+@pytest.mark.parametrize("after", [" BIC COBADEFF", " EUR 50", " 7", " GB82 WEST 1234 5698 7654 32", ""])
+@pytest.mark.parametrize("before", ["", "REF AB12 ", "to "])
+def test_account_numbers_end_where_their_country_says(before, after):
+    masked = mask_personal_data(f"{before}DE89 3704 0044 0532 0130 00{after}")
+    assert masked == before + "<iban>" + (" <iban>" if "GB82" in after else after)
+
+
 def test_long_runs_take_linear_time():
     assert find_personal_data("1" * 300_000 + "a" * 300_000 + "." * 300_000 + "+1" + " " * 300_000) == []
 
