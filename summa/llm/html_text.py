@@ -26,6 +26,12 @@ _CLOSES = {
     "body": ({"head"}, {"html"}),
 }
 
+#: Parts of a table, each with the parts it may stand in, from the outside in.
+_SECTIONS = frozenset(("thead", "tbody", "tfoot"))
+_TABLE_PARTS = {
+    **dict.fromkeys(_SECTIONS, ()), "tr": (_SECTIONS,), **dict.fromkeys(("td", "th"), (_SECTIONS, frozenset(("tr",)))),
+}
+
 #: Elements nested deeper are attached at this depth, as browsers do at theirs.
 MAX_DEPTH = 150
 
@@ -51,7 +57,7 @@ class Node:
 
 
 class TreeBuilder(HTMLParser):
-    """Builds the element tree and supplies the end tags that pages may leave out."""
+    """Builds the element tree and supplies the tags that pages may leave out."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -66,6 +72,18 @@ class TreeBuilder(HTMLParser):
             if self.open[i].tag in within:
                 return
 
+    def _enter_table(self, tag: str) -> None:
+        """Close what a part of the innermost table can't stand in, and open the row that a cell lacks."""
+        depth = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag == "table"), None)
+        if depth is None:
+            return
+        depth += 1
+        for outer in _TABLE_PARTS[tag]:
+            depth += depth < len(self.open) and self.open[depth].tag in outer
+        del self.open[depth:]
+        if tag in ("td", "th") and self.open[-1].tag != "tr":
+            self.handle_starttag("tr", [])
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
@@ -75,6 +93,8 @@ class TreeBuilder(HTMLParser):
                 self.open.pop()
         if tag in _CLOSES:
             self._close(*_CLOSES[tag])
+        if tag in _TABLE_PARTS:
+            self._enter_table(tag)
         node = Node(tag, dict(attrs))
         self.open[-1].children.append(node)
         if tag not in VOID and len(self.open) < MAX_DEPTH:

@@ -53,6 +53,8 @@ PAGES = {
     "<table><tr><th>name<th>n<tr><td>long name<td>1<tr><td colspan=2>x</table>": "name       n\nlong name  1\nx",
     "<pre>a\n  b</pre>&copy; &amp;c": "a\n  b\n\n© &c",
     "<table>lost<tr><td>cell</td></tr></table>": "lost\ncell",
+    "<table><td>a<td>b</table>": "a  b", "<table><tr><td>a</td></tr><th>b</th><tbody><td>c</table>": "a\nb\nc",
+    "<table><colgroup><col><tr><td>a<td>b</table>": "a  b", "<table><tr><tbody><td>a</table>": "a",
     "": "", "plain": "plain", "</div></p>x<li>y": "x\ny", "<p>a</p><hr><blockquote>q</blockquote>": "a\n\n---\n\n> q",
 }
 
