@@ -32,9 +32,12 @@ _TABLE_PARTS = {
     **dict.fromkeys(_SECTIONS, ()), "tr": (_SECTIONS,), **dict.fromkeys(("td", "th"), (_SECTIONS, frozenset(("tr",)))),
 }
 
-#: Elements nested deeper are attached at this depth, as browsers do at theirs.
+#: What elements nested deeper contain is attached at this depth, as browsers do at theirs.
 MAX_DEPTH = 150
 
+#: Elements whose text stays apart from that around them even there.
+_APART = BLOCKS | {"caption", "td", "th", "tr"}
+
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
 _SPACE = re.compile(r"[ \t\n\f\r]+")
 
@@ -63,24 +66,39 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
         self.open = [self.root]
+        #: Where in ``open`` the elements of each tag are.
+        self.places: dict[str, list[int]] = {}
+
+    def _last(self, tags: set[str]) -> int:
+        """Where the innermost open element with one of the tags is; 0 if there is none."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
+    def _cut(self, depth: int) -> None:
+        """Close all elements from ``depth`` on."""
+        while len(self.open) > depth:
+            node = self.open.pop()
+            self.places[node.tag].pop()
+            if len(self.open) >= MAX_DEPTH:
+                self._part(node.tag)
+
+    def _part(self, tag: str) -> None:
+        """Keep apart what comes before and after the edge of an element that is nested too deep."""
+        if tag in _APART:
+            self.open[-1].children.append(Node("p" if tag in SPACED else "div", {}))
 
     def _close(self, tags: set[str], within: set[str]) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                del self.open[i:]
-                return
-            if self.open[i].tag in within:
-                return
+        at = self._last(tags)
+        if at > self._last(within):
+            self._cut(at)
 
     def _enter_table(self, tag: str) -> None:
         """Close what a part of the innermost table can't stand in, and open the row that a cell lacks."""
-        depth = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag == "table"), None)
-        if depth is None:
+        depth = self._last({"table"}) + 1
+        if depth == 1:
             return
-        depth += 1
         for outer in _TABLE_PARTS[tag]:
             depth += depth < len(self.open) and self.open[depth].tag in outer
-        del self.open[depth:]
+        self._cut(depth)
         if tag in ("td", "th") and self.open[-1].tag != "tr":
             self.handle_starttag("tr", [])
 
@@ -90,14 +108,19 @@ class TreeBuilder(HTMLParser):
         if tag in BLOCKS:
             self._close({"p"}, {"td", "th", "li", "div", "table", "button"})
             if tag != "hr" and self.open[-1].tag == "head":
-                self.open.pop()
+                self._cut(len(self.open) - 1)
         if tag in _CLOSES:
             self._close(*_CLOSES[tag])
         if tag in _TABLE_PARTS:
             self._enter_table(tag)
-        node = Node(tag, dict(attrs))
-        self.open[-1].children.append(node)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
+        node, parent = Node(tag, dict(attrs)), self.open[-1]
+        if tag in VOID or len(self.open) < MAX_DEPTH:
+            parent.children.append(node)
+        elif node.visible:
+            self._part(tag)
+            node.children = parent.children
+        if tag not in VOID:
+            self.places.setdefault(tag, []).append(len(self.open))
             self.open.append(node)
 
     def handle_endtag(self, tag: str) -> None:

@@ -69,6 +69,19 @@ def test_deep_and_broken_pages_keep_their_text():
     assert visible_text(None) is None
 
 
+@pytest.mark.parametrize("tag", ["span", "div", "font"])
+def test_hidden_text_and_end_tags_count_at_any_depth(tag):
+    deep = f"<{tag}>" * 400
+    page = "a<script>no</script><style>no</style><i hidden>no<b>no</b></i><div>b</div>c<table><td>d<td>e</table>"
+    assert visible_text(deep + page).split() == ["a", "b", "c", "d", "e"]
+    assert visible_text(f"<section hidden><{tag}>no{deep}no{f'</{tag}>' * 400}no</{tag}>no</section>yes") == "yes"
+    assert visible_text(f"<ul><li>a{deep}<ul><li>b</li></ul>{f'</{tag}>' * 400}<li>c</ul>").split("\n")[-1] == "- c"
+
+
+def test_deep_pages_take_linear_time():
+    assert visible_text("<b><table><td>" + "<span>" * 100_000 + "</b>" * 100_000 + "x<p>" * 1000).split() == ["x"] * 1000
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a"), (2, None, None), (1, "u", "<p>a")], "page_id long, url string, html string")
     assert sorted((r.page_id, r.text) for r in extract_pages(pages).collect() if r.text) == [(1, "a"), (1, "a")]
