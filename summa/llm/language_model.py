@@ -1,4 +1,4 @@
-"""Stupid-backoff scores of documents under a word bigram model of the whole corpus."""
+"""Stupid-backoff scores of documents under a word n-gram model of the whole corpus, by default of bigrams."""
 
 from __future__ import annotations
 
@@ -139,7 +139,6 @@ def _score(total: int, order: int):
             context = np.zeros(len(words), dtype=np.int64)
             context[end] = count
             at += len(end)
-        logs[(np.cumsum(lengths) - lengths)[lengths > 0]] = 0
         sums = np.bincount(owner, logs, minlength=len(docs))
         give_back()
         return pa.table({"doc_id": pa.array(docs, pa.int64()), "n_words": lengths, "log_score": sums})
@@ -153,15 +152,16 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     The score of a word after another is the share of that bigram among all
     that start alike, or 0.4 times the word's share of the corpus if no other
     document has the bigram; a document's own bigrams aren't evidence for it.
-    Both counts come from all documents.  With a higher ``order`` longer
-    contexts are tried first in the same way.
+    Both counts come from all documents.  A first word has its share of the
+    corpus.  With a higher ``order`` longer contexts are tried first in the
+    same way.
 
     Documents are taken in chunks.  A chunk asks once for each distinct word
     and bigram it has, however often they occur, so that even those found in
     every document bring one small row from each chunk to the bucket that
     counts them.  Buckets grow in number with the corpus.
 
-    Texts with fewer than two words have a score of 0 and a null mean.  Rows
+    Texts without words have a score of 0 and a null mean.  Rows
     that repeat a ``doc_id`` or have none are scored as documents of their own.
     Other columns aren't read.
     """
@@ -172,5 +172,5 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     asked = texts.mapInArrow(_explode(buckets, order), PACKED)
     answered = asked.groupBy("bucket").applyInArrow(_count, PACKED)
     scores = answered.groupBy("chunk").applyInArrow(_score(total or 1, order), SCORES)
-    mean = F.when(F.col("n_words") > 1, F.col("log_score") / (F.col("n_words") - 1))
+    mean = F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))
     return scores.withColumn("mean_log_score", mean)

@@ -14,22 +14,27 @@ from summa.llm.language_model import score_documents
 from tests.llm.rows import SCHEMA, documents, frame
 
 
-def test_scores_match_plain_counts(spark, monkeypatch):
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_scores_match_plain_counts(spark, monkeypatch, order):
     monkeypatch.setattr(language_model, "BUCKET_BYTES", 4000)
     rows = documents()[:-2]
     words = {i: [w.encode().lower() for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")] for i, text, *_ in rows}
-    grams = {i: Counter(zip(w, w[1:])) for i, w in words.items()}
-    singles, pairs = Counter(w for ws in words.values() for w in ws), sum(grams.values(), Counter())
-    total = sum(singles.values())
-    found = score_documents(frame(spark, rows)).collect()
+    runs = {i: Counter(tuple(w[at : at + n]) for n in (1, 2, 3) for at in range(len(w) - n + 1)) for i, w in words.items()}
+    counts, total = sum(runs.values(), Counter()), sum(map(len, words.values()))
+
+    def expected(doc, run):
+        if len(run) == 1:
+            return math.log(counts[run] / total)
+        others = counts[run] - runs[doc][run]
+        return math.log(others / counts[run[:-1]]) if others else math.log(0.4) + expected(doc, run[1:])
+
+    found = score_documents(frame(spark, rows), order).collect()
     assert len(found) == len(rows)
     for r in found:
-        expected = 0.0
-        for (a, b), n in grams[r.doc_id].items():
-            others = pairs[a, b] - n
-            expected += n * math.log(others / singles[a] if others else 0.4 * singles[b] / total)
-        assert r.n_words == len(words[r.doc_id]) and r.log_score == pytest.approx(expected)
-        assert (r.mean_log_score is None) == (r.n_words < 2)
+        w = words[r.doc_id]
+        score = sum(expected(r.doc_id, tuple(w[max(0, at + 1 - order) : at + 1])) for at in range(len(w)))
+        assert r.n_words == len(w) and r.log_score == pytest.approx(score)
+        assert r.mean_log_score == (pytest.approx(score / len(w)) if w else None)
 
 
 def test_a_word_in_every_document_is_spread_over_all_buckets(monkeypatch):
