@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from summa.llm.filter_audit import audit_filters, text_failures
 from summa.llm.html_text import extract_pages
 from summa.llm.language_model import score_documents
 from summa.llm.mixing import mix_sources
@@ -19,6 +20,7 @@ from summa.llm.sharding import shard_documents
 from summa.llm.shingle_join import near_duplicates
 from summa.llm.tokens import count_tokens, load_tokenizer
 from summa.llm.vector_join import near_duplicate_vectors
+from summa.llm.vector_search import search_vectors
 from summa.sources.tables import read_table
 
 
@@ -82,3 +84,19 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rate"
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth embedding by id the ten others with the highest inner product."""
+    vectors = read_table(spark, tables_dir, "embeddings", ["vec_id", "embedding"])
+    return search_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove in each language, in every order in which they can be applied."""
+    failures = text_failures(read_table(spark, tables_dir, "documents", ["doc_id", "lang", "text"]))
+    labels = read_table(spark, tables_dir, "labels", ["doc_id", "quality", "toxic"]).groupBy("doc_id").agg(
+        (F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic")
+    )
+    marked = failures.join(labels, "doc_id", "left").withColumn("part", F.coalesce("lang", F.lit("")))
+    return audit_filters(marked, [*"ABCDE"], marks=("good", "toxic"))
