@@ -19,6 +19,7 @@ from summa.functions.times import utc_day, utc_moment
 from summa.operators.graph import connected_components
 from summa.operators.index import term_frequency as term_frequency_of
 from summa.operators.index import with_document_frequency
+from summa.operators.passages import common_passages
 from summa.operators.similarity import approximate_jaccard_pairs, jaccard_pairs, shingles
 from summa.operators.sinks import write_table
 from summa.operators.tokens import tokenize
@@ -88,6 +89,46 @@ def document_change_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(doc_id, version, previous_version, added, removed, kept)``: lines changed by each stored version.
+
+    Lines are compared as bags with those of the next lower stored version,
+    so moving a line changes nothing.  A deleted version and one without a
+    body have no lines.
+
+    Each version counts its distinct lines once.  A count is sent to its own
+    version as what is there now and to the next version as what was there
+    before, so neighbouring versions meet in an aggregation, not in a join of
+    their lines.
+    """
+    versions = read_doc_versions(spark, tables_dir).groupBy("doc_id", "version").agg(
+        F.any_value(F.when(~F.col("deleted") & (F.col("body") != ""), F.col("body"))).alias("body")
+    )
+    order = Window.partitionBy("doc_id").orderBy("version")
+    steps = read_doc_versions(spark, tables_dir).select("doc_id", "version").distinct().select(
+        "doc_id", "version", F.lag("version").over(order).alias("previous_version"), F.lead("version").over(order).alias("next")
+    )
+    lines = versions.where("body is not null").select("doc_id", "version", F.explode(body_lines("body")).alias("line"))
+    # Within one document 64 bits tell all lines apart.
+    counts = lines.groupBy("doc_id", "version", F.xxhash64("line").alias("line")).agg(F.count(F.lit(1)).alias("n"))
+    none, n = F.lit(0).cast("bigint"), F.col("n")
+    to = lambda version, now, before: F.struct(F.col(version).alias("version"), now.alias("now"), before.alias("before"))
+    sent = counts.join(steps, ["doc_id", "version"]).select(
+        "doc_id", "line", F.inline(F.array(to("version", n, none), to("next", none, n)))
+    )
+    met = sent.where("version is not null").groupBy("doc_id", "version", "line").agg(
+        F.sum("now").alias("now"), F.sum("before").alias("before")
+    )
+    kept = F.least("now", "before")
+    changes = met.groupBy("doc_id", "version").agg(
+        F.sum(F.col("now") - kept).alias("added"), F.sum(F.col("before") - kept).alias("removed"), F.sum(kept).alias("kept")
+    )
+    return steps.join(changes, ["doc_id", "version"], "left").select(
+        "doc_id", "version", "previous_version",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("added", "removed", "kept")],
+    )
+
+
 # ---------------------------------------------------------------- indexes
 
 
@@ -348,3 +389,21 @@ def similar_documents_top5(spark: SparkSession, tables_dir: str, k: int = 5) ->
         F.col("doc_a").alias("doc_id"), F.col("rank").cast("int").alias("rank"), F.col("doc_b").alias("other_id"),
         "similarity",
     )
+
+
+# ---------------------------------------------------------------- copied text
+
+
+def copied_passages(spark: SparkSession, tables_dir: str, min_lines: int = 3) -> DataFrame:
+    """``(doc_a, start_a, doc_b, start_b, lines)``: passages that two current documents have in common.
+
+    Blank lines don't count: they are neither numbered nor compared.  All
+    other lines must be equal to the letter.
+    """
+    lines = F.filter(body_lines("body"), lambda line: ~line.rlike(r"(?U)^\s*$"))
+    found = common_passages(_live(spark, tables_dir).select("doc_id", lines.alias("lines")), "doc_id", "lines", min_lines)
+    return found.withColumnsRenamed({"id_a": "doc_a", "id_b": "doc_b"})
+
+
+def write_copied_passages(spark: SparkSession, tables_dir: str, output_path: str) -> None:
+    write_table(copied_passages(spark, tables_dir), output_path, [tables_dir])

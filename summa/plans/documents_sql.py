@@ -84,3 +84,27 @@ SELECT doc_id, group_id, size FROM norm JOIN groups USING (text)
 
 # Shingle sets are compared in Python by the tests (DuckDB's lower-casing of a
 # few letters differs), so the near-duplicate queries have no statement here.
+
+DOCUMENT_VERSION_CHANGES = r"""
+WITH dv AS (SELECT DISTINCT ON (doc_id, version) * FROM doc_versions),
+steps AS (SELECT *, lag(version) OVER (PARTITION BY doc_id ORDER BY version) AS previous_version FROM dv),
+version_lines AS (
+  SELECT doc_id, version, line, count(*) AS n FROM (
+    SELECT doc_id, version, unnest(regexp_split_to_array(
+             regexp_replace(regexp_replace(body, '^\x{FEFF}', ''), '(\r\n|\r|\n)$', ''), '\r\n|\r|\n')) AS line
+    FROM dv WHERE NOT deleted AND body <> '')
+  GROUP BY ALL),
+pairs AS (
+  SELECT s.doc_id, s.version, l.line, l.n AS now, 0 AS before
+  FROM steps s JOIN version_lines l ON l.doc_id = s.doc_id AND l.version = s.version
+  UNION ALL
+  SELECT s.doc_id, s.version, l.line, 0, l.n
+  FROM steps s JOIN version_lines l ON l.doc_id = s.doc_id AND l.version = s.previous_version),
+met AS (SELECT doc_id, version, line, sum(now) AS now, sum(before) AS before FROM pairs GROUP BY ALL)
+SELECT s.doc_id, s.version, s.previous_version,
+       CAST(coalesce(sum(greatest(now - before, 0)), 0) AS BIGINT) AS added,
+       CAST(coalesce(sum(greatest(before - now, 0)), 0) AS BIGINT) AS removed,
+       CAST(coalesce(sum(least(now, before)), 0) AS BIGINT) AS kept
+FROM steps s LEFT JOIN met m ON m.doc_id = s.doc_id AND m.version = s.version
+GROUP BY s.doc_id, s.version, s.previous_version
+"""

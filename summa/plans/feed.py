@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from summa.functions.times import utc_day
+from summa.functions.times import utc_day, utc_moment
 from summa.operators.sinks import sink_key_value, write_table
 from summa.operators.summary import render_report, student_summary
 from summa.plans.grades import marks_of
@@ -36,6 +36,33 @@ def current_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_marks_of(_events(spark, tables_dir))
 
 
+def mark_validity_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(course, student, valid_from, valid_to, mark_text, mark, event_id)``: when each mark was in force.
+
+    A mark holds from its event on until just before the pair's next valid
+    event, set or retraction; ``valid_to`` is null while none has followed.
+    A set overtaken at the same moment was never in force and gives no row.
+    """
+    events = valid_events(deduplicated_events(_events(spark, tables_dir)))
+    order = Window.partitionBy("course", "student").orderBy("event_time", "event_id")
+    periods = events.withColumn("valid_to", F.lead("event_time").over(order)).where(F.col("op") == "set")
+    periods = periods.withColumnRenamed("event_time", "valid_from")
+    in_force = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))
+    return periods.where(in_force).select(
+        "course", "student", "valid_from", "valid_to", "mark_text", "mark", "event_id"
+    )
+
+
+def write_mark_validity_periods(spark: SparkSession, tables_dir: str, output_path: str) -> None:
+    write_table(mark_validity_periods(spark, tables_dir), output_path, [tables_dir])
+
+
+def marks_in_force(periods: DataFrame, moment: str) -> DataFrame:
+    """The rows of a table of validity periods whose mark was in force at ``moment`` (UTC)."""
+    at = utc_moment(moment)
+    return periods.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+
+
 def deduplicated_mark_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per event with ``first_arrival`` and the number of ``deliveries``."""
     return deduplicated_events(_events(spark, tables_dir)).select(

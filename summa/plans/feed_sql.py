@@ -8,8 +8,9 @@ from summa.plans.grades_sql import _ENTRIES, shortest_float_text
 
 _DEDUP = """
 dedup AS (
-  SELECT event_id, any_value(course) AS course, any_value(student) AS student, any_value(mark_text) AS mark_text,
-         any_value(op) AS op, any_value(event_time) AS event_time, any_value(source) AS source,
+  SELECT event_id, arg_min(course, arrival_time) AS course, arg_min(student, arrival_time) AS student,
+         arg_min(mark_text, arrival_time) AS mark_text, arg_min(op, arrival_time) AS op,
+         arg_min(event_time, arrival_time) AS event_time, arg_min(source, arrival_time) AS source,
          min(arrival_time) AS first_arrival, count(*) AS deliveries
   FROM mark_events GROUP BY event_id),
 valid AS (
@@ -81,3 +82,10 @@ SELECT course, student, c.mark AS feed_mark, coalesce(f.file_marks, 0) AS file_m
 FROM cur c FULL OUTER JOIN files f USING (course, student)
 LEFT JOIN agree a USING (course, student)
 """
+
+MARK_VALIDITY_PERIODS = "WITH " + _DEDUP + """,
+periods AS (
+  SELECT *, lead(event_time) OVER (PARTITION BY course, student ORDER BY event_time, event_id) AS valid_to FROM valid)
+SELECT course, student, event_time AS valid_from, valid_to, mark_text, mark, event_id
+FROM periods WHERE op = 'set' AND (valid_to IS NULL OR valid_to > event_time)
+"""

@@ -59,14 +59,14 @@ def strict_report(lines: DataFrame, location) -> DataFrame:
 
 
 def grade_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(student, n, avg_mark, label, courses)`` over all entries, ascending by student.
+    """``(student, n, avg_mark, label, courses)`` over all entries of the final course files, ascending by student.
 
     ``label`` is ``student(avg)`` and ``courses`` the ``course(mark)`` items
     sorted by course then mark text, duplicates kept.  Any malformed entry
     makes the job fail when the result is evaluated, naming the entry and
     its location.
     """
-    lines = record_lines(read_course_lines(spark, tables_dir, ["path", "byte_offset", "line"]))
+    lines = record_lines(read_course_lines(spark, tables_dir, ["path", "byte_offset", "line"], final=True))
     location = F.concat(F.col("path"), F.lit(" at byte "), F.col("byte_offset").cast("string"))
     return strict_report(lines, location)
 

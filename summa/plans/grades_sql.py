@@ -131,3 +131,5 @@ STUDENT_NAME_VARIANTS = _ENTRIES + """
 SELECT normal, student, marks FROM names
 WHERE normal IN (SELECT normal FROM names GROUP BY normal HAVING count(*) >= 2)
 """
+
+GRADE_REPORT = GRADE_REPORT_QUARANTINED.replace("course_lines", "final_course_lines")

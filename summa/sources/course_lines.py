@@ -13,8 +13,11 @@ from summa.functions.text import is_hidden
 from summa.sources.tables import read_table
 
 
-def read_course_lines(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    return read_table(spark, tables_dir, "course_lines", columns)
+def read_course_lines(
+    spark: SparkSession, tables_dir: str, columns: list[str] | None = None, final: bool = False
+) -> DataFrame:
+    """The lines as captured, or those of the checked ``final`` files."""
+    return read_table(spark, tables_dir, "final_course_lines" if final else "course_lines", columns)
 
 
 def record_lines(course_lines: DataFrame) -> DataFrame:

@@ -39,12 +39,12 @@ def rejection_reason() -> Column:
 def deduplicated_events(events: DataFrame) -> DataFrame:
     """One row per ``event_id`` with its first arrival and number of deliveries.
 
-    Fields are taken from the deliveries, preferring a non-null value when a
-    delivery lost one.
+    Each field takes the value of the earliest delivery that has one, so a
+    value missing in one delivery is filled from the next.
     """
     fields = ["course", "student", "mark_text", "op", "event_time", "source"]
     return events.groupBy("event_id").agg(
-        *[F.any_value(c, ignoreNulls=True).alias(c) for c in fields],
+        *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col("arrival_time"))).alias(c) for c in fields],
         F.min("arrival_time").alias("first_arrival"),
         F.count(F.lit(1)).alias("deliveries"),
     )

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["text_lines", "doc_versions", "course_lines", "mark_events", "search_log"]
+TABLES = ["text_lines", "doc_versions", "course_lines", "mark_events", "search_log", "final_course_lines"]
 
 
 def _norm(v):

@@ -1,5 +1,6 @@
 """Edge cases of line reading, splitting, file names, course records, output and overwriting."""
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -12,8 +13,11 @@ from pyspark.sql import functions as F
 from summa.functions.numbers import format_float
 from summa.functions.text import split_on_commas, split_on_parentheses, split_on_spaces
 from summa.operators.sinks import OverlappingPathsError, sink_key_value
+from summa.plans.feed import current_marks, mark_validity_periods, marks_in_force
 from summa.plans.grades import run_grade_report
 from summa.plans.text_index import run_inverted_index
+from summa.sources.files import split_lines
+from summa.sources.mark_events import deduplicated_events
 from tests.conftest import read_output, write_files
 from tests.test_golden import INDEX_INPUT
 
@@ -183,3 +187,31 @@ def test_bad_mark_error_is_not_silenced_by_ansi_off(spark):
             cast_mark_strict(df).select(F.sum("mark")).collect()
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_lines_of_stored_texts_end_as_in_files(spark):
+    texts = {"cr": "a\rb\r", "crlf": "a\r\n\r\nb", "lf": "a\n", "final blank": "a\n\n", "null": None, "empty": "", "end": "\n"}
+    docs = spark.createDataFrame(list(texts.items()), "name string, body string")
+    found = {}
+    for r in split_lines(docs, "name", "body").collect():
+        found.setdefault(r.doc, []).append(r.line)
+    assert found == {"cr": ["a", "b"], "crlf": ["a", "", "b"], "lf": ["a"], "final blank": ["a", ""], "end": [""]}
+
+
+def test_a_field_comes_from_its_earliest_delivery(spark):
+    # Deliveries made up for the test: each field differs or is missing in some of them.
+    at = lambda hour: dt.datetime(2026, 1, 1, hour)
+    rows = [(1, "C1", "Ann", None, "set", at(1), at(5), None), (1, "C1", "Bob", "7", "Set ", at(1), at(6), "api"),
+            (1, "C2", None, "8", "set", at(1), at(9), "portal")]
+    schema = "event_id long, course string, student string, mark_text string, op string, event_time timestamp, arrival_time timestamp, source string"
+    event = deduplicated_events(spark.createDataFrame(rows, schema).repartition(3)).first()
+    assert (event.course, event.student, event.mark_text, event.op, event.source) == ("C1", "Ann", "7", "set", "api")
+    assert (event.first_arrival, event.deliveries) == (at(5), 3)
+
+
+def test_marks_can_be_looked_up_at_any_moment(spark, odd_tables):
+    periods = mark_validity_periods(spark, odd_tables)
+    now = sorted(tuple(r) for r in marks_in_force(periods, "2999-01-01 00:00:00").select("course", "student", "event_id").collect())
+    assert now == sorted(tuple(r) for r in current_marks(spark, odd_tables).select("course", "student", "event_id").collect())
+    early = marks_in_force(periods, "2026-03-01 12:00:00")
+    assert 0 < early.count() == early.select("course", "student").distinct().count()

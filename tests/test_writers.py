@@ -36,6 +36,7 @@ def test_reports_refuse_their_own_tables(spark, tables, workdir):
     line = [("/a/c", 0, "C1,Bob(8)", None)]
     lines = spark.createDataFrame(line, "path string, byte_offset long, line string, modified_at timestamp")
     lines.write.parquet(f"{workdir}/course_lines.parquet")
+    lines.write.parquet(f"{workdir}/final_course_lines.parquet")
     spark.read.parquet(f"{tables}/mark_events.parquet").write.parquet(f"{workdir}/mark_events.parquet")
     with pytest.raises(OverlappingPathsError):
         grades.run_grade_report_quarantined(spark, workdir, workdir, workdir + "-errors")
