@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from summa.functions.text import collapse_white_space, fold_case
 from summa.functions.numbers import to_float
+from summa.operators.effects import additive_effects
 from summa.operators.graph import connected_components
 from summa.operators.ranking import count_below
 from summa.operators.records import cast_mark_strict, entry_problem, parse_entry, unpivot_record
@@ -303,3 +304,14 @@ def student_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     cohorts = students.join(names, "component").select("student", "cohort")
     sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("size"))
     return cohorts.join(sizes, "cohort").select("student", "cohort", "size")
+
+
+def adjusted_student_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(student, n, avg_mark, adjusted)``: plain averages beside averages corrected for the courses taken.
+
+    A student who took courses that mark harder than others has a higher
+    ``adjusted`` than ``avg_mark``.  Students with few marks stay near the
+    mean of all.
+    """
+    fitted = additive_effects(_marks(spark, tables_dir), "student", "course", "mark")
+    return fitted.select("student", "n", F.col("mean").alias("avg_mark"), F.col("fitted").alias("adjusted"))
