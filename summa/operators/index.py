@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from summa.functions.format import format_postings
 from summa.operators.tokens import fold_lines, tokenize
+from summa.session import stored
 
 
 def term_frequency(tokens: DataFrame, term_col: str = "term", doc_col: str = "doc") -> DataFrame:
@@ -29,6 +30,44 @@ def collect_postings(freq: DataFrame, term_col: str = "term", doc_col: str = "do
     return freq.groupBy(term_col).agg(F.array_sort(F.collect_list(posting)).alias("postings"))
 
 
+def segment_postings(freq: DataFrame, size: int = 128) -> DataFrame:
+    """``(term, block, first_doc, last_doc, max_tf, postings)``: postings in blocks of ``size``.
+
+    ``freq`` holds one row per ``term`` and ``doc`` with its count ``tf``.  A
+    term's postings, ordered by document, fill block after block; only its
+    last block may hold fewer.
+
+    A block's number needs a posting's place within its term, and a common
+    term has a posting in nearly every document.  So the rows are first dealt
+    into ranges by term and document.  A posting's place is its place in its
+    range plus the term's postings in the ranges before, and no task holds
+    more than a range or a block.
+    """
+    ranges = stored(
+        freq.select("term", "doc", "tf").repartitionByRange("term", "doc").withColumn("range", F.spark_partition_id()),
+        "posting-ranges",
+    )
+    earlier = Window.partitionBy("term").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("range", "term").agg(F.count(F.lit(1)).alias("n"))
+    starts = starts.select("range", "term", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("range", "term").orderBy("doc")) - 1
+    placed = ranges.withColumn("place", place).join(starts, ["range", "term"])
+    block = F.floor((F.col("before") + F.col("place")) / size) + 1
+    blocks = placed.groupBy("term", block.cast("int").alias("block")).agg(
+        F.array_sort(F.collect_list(F.struct("doc", "tf"))).alias("postings")
+    )
+    return blocks.select(
+        "term", "block", F.get("postings", F.lit(0))["doc"].alias("first_doc"),
+        F.element_at("postings", -1)["doc"].alias("last_doc"), F.array_max("postings.tf").alias("max_tf"), "postings",
+    )
+
+
+def postings_between(blocks: DataFrame, term: str, first_doc: str, last_doc: str) -> DataFrame:
+    """``(doc, tf)`` of one term for documents from ``first_doc`` to ``last_doc``; other blocks are skipped."""
+    wanted = (F.col("term") == term) & (F.col("first_doc") <= last_doc) & (F.col("last_doc") >= first_doc)
+    return blocks.where(wanted).select(F.inline("postings")).where(F.col("doc").between(first_doc, last_doc))
+
+
 def sort_by_key(df: DataFrame, *keys: str) -> DataFrame:
     """Global order by the key columns' binary order (range-partitioned sort)."""
     return df.orderBy(*keys)

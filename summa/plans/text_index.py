@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from summa.functions.text import base_name, fold_case, is_hidden, split_on_spaces, strip_bom
 from summa.operators.index import document_frequency as document_frequency_of
-from summa.operators.index import index_lines, with_document_frequency
+from summa.operators.index import index_lines, segment_postings, with_document_frequency
 from summa.operators.index import term_frequency as term_frequency_of
 from summa.operators.sinks import sink_key_value, write_table
 from summa.operators.tokens import fold_lines, tokenize, tokenize_with_positions
@@ -86,6 +86,16 @@ def write_term_frequency(spark: SparkSession, tables_dir: str, output_path: str)
     write_table(term_frequency(spark, tables_dir), output_path, [tables_dir])
 
 
+def segmented_postings(spark: SparkSession, tables_dir: str, size: int = 128) -> DataFrame:
+    """The case-sensitive index in blocks of at most ``size`` postings: see :func:`segment_postings`."""
+    return segment_postings(_freq(spark, tables_dir), size)
+
+
+def write_segmented_postings(spark: SparkSession, tables_dir: str, output_path: str, size: int = 128) -> None:
+    """Store the blocks as a Parquet table in term order, so that a lookup reads only files that hold its term."""
+    write_table(segmented_postings(spark, tables_dir, size).orderBy("term", "block"), output_path, [tables_dir])
+
+
 def positional_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(term, path, byte_offset, positions)``: 0-based token positions of a term in one line.
 

@@ -109,3 +109,10 @@ FROM text_lines
 WHERE NOT (starts_with(regexp_extract(path, '[^/]*$'), '_') OR starts_with(regexp_extract(path, '[^/]*$'), '.'))
 GROUP BY path, byte_offset
 """
+
+SEGMENTED_POSTINGS = _LINES + """
+, placed AS (SELECT *, CAST((row_number() OVER (PARTITION BY term ORDER BY doc) - 1) // 128 + 1 AS INTEGER) AS block FROM freq)
+SELECT term, block, min(doc) AS first_doc, max(doc) AS last_doc, max(tf) AS max_tf,
+       list({'doc': doc, 'tf': tf} ORDER BY doc) AS postings
+FROM placed GROUP BY term, block
+"""
