@@ -103,3 +103,16 @@ SELECT s.session_id, count(*) AS searches, min(issued_at) AS first_at, max(issue
        coalesce(any_value(st.distinct_terms), 0) AS distinct_terms, count(DISTINCT client) AS clients
 FROM searches s LEFT JOIN st USING (session_id) WHERE s.session_id IS NOT NULL GROUP BY s.session_id
 """
+
+SEARCH_ALERTS = _FOLDED + _SEARCHES + """
+, file_terms AS (SELECT DISTINCT path, term FROM tokens),
+arrivals AS (SELECT path, max(read_at) AS arrived_at FROM text_lines GROUP BY path),
+answered AS (
+  SELECT q.query_id, f.path FROM qterms q JOIN file_terms f USING (term) JOIN nterms n USING (query_id)
+  GROUP BY q.query_id, f.path, n.n_terms HAVING count(*) = n.n_terms),
+ranked AS (
+  SELECT a.query_id, s.issued_at, a.path, r.arrived_at,
+         row_number() OVER (PARTITION BY a.query_id ORDER BY r.arrived_at, a.path) AS place
+  FROM answered a JOIN arrivals r USING (path) JOIN searches s USING (query_id))
+SELECT query_id, issued_at, path, arrived_at FROM ranked WHERE place = 1 AND arrived_at > issued_at
+"""
