@@ -15,6 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from summa.functions.text import base_name, fold_case, is_hidden, split_on_spaces, strip_bom
+from summa.operators.cooccurrence import estimated_meetings
 from summa.operators.index import document_frequency as document_frequency_of
 from summa.operators.index import index_lines, segment_postings, with_document_frequency
 from summa.operators.index import term_frequency as term_frequency_of
@@ -238,6 +239,23 @@ def bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_doc.groupBy("first", "second").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("docs"))
 
 
+def _line_terms(lines: DataFrame) -> DataFrame:
+    """``(path, byte_offset, doc, term)``: each distinct folded term of each line, the empty term left out."""
+    terms = F.array_distinct(F.filter(split_on_spaces(fold_case("line")), lambda t: t != ""))
+    return lines.select("path", "byte_offset", "doc", F.explode(terms).alias("term"))
+
+
+def term_cooccurrence_approx(spark: SparkSession, tables_dir: str, min_lines: int = 5, sample: int = 8192) -> DataFrame:
+    """``(term_a, term_b, lines_estimate)``: like :func:`term_cooccurrence`, for corpora with very long lines.
+
+    Pairs whose rarer term is in at most ``sample`` lines are counted exactly,
+    others estimated from about that many lines.
+    """
+    terms = _line_terms(_lines(spark, tables_dir))
+    found = estimated_meetings(terms, ["path", "byte_offset"], "term", min_lines, sample)
+    return found.toDF("term_a", "term_b", "lines_estimate")
+
+
 def term_cooccurrence(spark: SparkSession, tables_dir: str, min_lines: int = 5) -> DataFrame:
     """``(term_a, term_b, lines, docs)``: folded term pairs sharing at least ``min_lines`` lines.
 
@@ -249,12 +267,7 @@ def term_cooccurrence(spark: SparkSession, tables_dir: str, min_lines: int = 5)
     that reach the threshold are mapped back to their terms at the end.
     """
     lines = _lines(spark, tables_dir)
-    line_terms = lines.select(
-        "path",
-        "byte_offset",
-        "doc",
-        F.explode(F.array_distinct(F.filter(split_on_spaces(fold_case("line")), lambda t: t != ""))).alias("term"),
-    )
+    line_terms = _line_terms(lines)
     frequent = line_terms.groupBy("term").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_lines)
     frequent = stored(frequent.select("term", F.monotonically_increasing_id().alias("k")), "frequent-terms")
     docs = lines.select("doc").distinct().select("doc", F.monotonically_increasing_id().alias("d"))
