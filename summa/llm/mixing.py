@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from summa.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Documents of one source and length are drawn in so many ranges of their seeded hash.
+#: Words are added up in so many ranges of the documents' seeded draws, two to this power.
 DRAW_BITS = 12
 
+#: Draws on either side of a source's cut that are left open for the exact fit; more are if the first don't allow one.
+OPEN_DRAWS = (64, 1024)
+
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
     """``(source, rank, source_size, target)`` from ``(source, size, n)`` counts.
@@ -43,38 +46,29 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_r
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each size to take so that their sizes add up to ``budget`` as nearly as possible.
 
-    ``sizes`` are distinct and positive.  Each size first gives its even
-    share, rounded down, then one more document where the most was rounded
-    off, until what remains is at most four of the longest documents.  A
-    subset-sum table over the documents left closes it, exactly wherever
-    their sizes allow.
+    ``sizes`` are distinct and positive.  A subset-sum table is filled with
+    one size after the other, in their order and in bundles of 1, 2, 4, ...
+    documents, until the budget is reached; earlier sizes are thus preferred.
     """
-    even = counts * (budget / max(int((sizes * counts).sum()), 1))
-    taken = np.minimum(np.floor(even).astype(np.int64), counts)
-    rest = int(budget - (sizes * taken).sum())
-    for i in np.argsort(taken - even, kind="stable"):
-        if rest > 4 * sizes.max() and taken[i] < counts[i]:
-            taken[i] += 1
-            rest -= int(sizes[i])
-    if rest <= 0:
-        return taken
-    reached_by = np.full(rest + 1, -1, dtype=np.int64)
-    reached = np.zeros(rest + 1, dtype=bool)
+    reach = min(2 * budget, int((sizes * counts).sum()))
+    reached_by = np.full(reach + 1, -1, dtype=np.int32)
+    reached = np.zeros(reach + 1, dtype=bool)
     reached[0] = True
     items: list[tuple[int, int]] = []
-    for i in np.flatnonzero((sizes <= rest) & (counts > taken)):
-        left, step = min(int(counts[i] - taken[i]), rest // int(sizes[i])), 1
-        while left and not reached[rest]:
+    for i, (size, left) in enumerate(zip(sizes.tolist(), counts.tolist())):
+        step = 1
+        while left and not reached[min(budget, reach)]:
             many = min(step, left)
-            span = many * int(sizes[i])
-            new = np.flatnonzero(reached[: rest + 1 - span] & ~reached[span:]) + span
-            reached_by[new] = len(items)
-            reached[new] = True
-            items.append((int(i), many))
+            span = many * size
+            if span <= reach:
+                new = np.flatnonzero(reached[: reach + 1 - span] & ~reached[span:]) + span
+                reached_by[new] = len(items)
+                reached[new] = True
+                items.append((i, many))
             left, step = left - many, step * 2
-        if reached[rest]:
-            break
-    at = int(np.flatnonzero(reached)[-1])
+    sums = np.flatnonzero(reached)
+    at = int(sums[np.abs(sums - budget).argmin()])
+    taken = np.zeros(len(sizes), dtype=np.int64)
     while at:
         i, many = items[reached_by[at]]
         taken[i] += many
@@ -83,70 +77,111 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
 
 
 def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
-    """Whole passes over a source and the documents of each size that one more pass takes."""
-    rows = rows.sort_values("size")
-    sizes, counts = rows["size"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
-    total, target = int(rows["source_size"].iloc[0]), float(rows["target"].iloc[0])
-    passes = int(target // total)
-    extra = fit_budget(sizes, counts, round(target - passes * total))
-    return pd.DataFrame({"rank": rows["rank"], "size": sizes, "passes": passes, "extra": extra})
+    """The draws that a source's last pass takes: all below ``low`` and those in ``chosen``."""
+    # Rows with equal draws are copies of one row and stay together.
+    units = rows.groupby("draw", sort=True).agg(size=("size", "sum"), before=("before", "min"), extra=("extra", "min"))
+    draws, sizes = units.index.to_numpy(np.int64), units["size"].to_numpy(np.int64)
+    extra, before = int(units["extra"].iloc[0]), int(units["before"].min())
+    words = before + np.cumsum(sizes)
+    cut = int(np.searchsorted(words, extra, side="right"))
+    for width in OPEN_DRAWS:
+        first, end = max(0, cut - width), min(len(draws), cut + width)
+        rest = extra - (int(words[first - 1]) if first else before)
+        lengths, seen, length = np.unique(sizes[first:end], return_index=True, return_inverse=True)
+        order, taken = np.argsort(seen), np.zeros(len(lengths), dtype=np.int64)
+        taken[order] = fit_budget(lengths[order], np.bincount(length)[order], rest)
+        if (taken * lengths).sum() == rest:
+            break
+    # The documents of one length are taken in the order of their draws.
+    place = pd.Series(length).groupby(length).cumcount().to_numpy()
+    chosen = draws[first:end][place < taken[length]]
+    return pd.DataFrame({"rank": rows["rank"].iloc[:1], "low": [int(draws[first])], "chosen": [chosen]})
 
 
-def mix_sources(
-    docs: DataFrame, seed: int = 0, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3
-) -> DataFrame:
-    """``(doc_id, size, source_size, target, copies)``: how often the mix takes each document.
+def _draw(seed: int) -> Column:
+    """A seeded random number for each document, from its id or, without one, from its text."""
+    return F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
 
-    Size is the number of words.  Documents are counted by source and exact
-    size; one small task per source turns its counts into a plan.  A source
-    has at most as many distinct sizes as the square root of twice its words,
-    so a plan stays small.  Which documents of a size are taken follows from
-    a seeded hash: counts of hash ranges show the range in which the last one
-    lies, and only that range is sorted, so copies of one text never meet in
-    one task.  Empty and null texts have size 0 and are never taken.  Repeated
-    rows count one by one.  Columns other than ``doc_id``, ``source`` and
-    ``text`` aren't read.
-    """
-    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    draw = F.xxhash64("doc_id", F.lit(seed))
-    sized = stored(docs.select("doc_id", "source", words.alias("size"), draw.alias("draw")), "document-sizes")
+
+def _plan(sized: DataFrame, weights: tuple[int, ...], max_repeats: int) -> DataFrame:
+    """``(source, source_size, target, passes, low, chosen)``: one short row per source."""
     sizes = sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n"))
     targets = stored(source_targets(sizes, weights, max_repeats), "source-targets")
-    ranked = targets.withColumnRenamed("source", "_source")
-    same_source = F.col("source").eqNullSafe(F.col("_source"))
-    sized = sized.join(ranked, same_source).drop("_source")
-    budgets = sizes.where("size > 0").join(ranked, same_source).select("rank", "size", "n", "source_size", "target")
-    plan = budgets.groupBy("rank").applyInPandas(_fit_source, "rank int, size long, passes int, extra long")
-
-    last_range = F.shiftrightunsigned("draw", 64 - DRAW_BITS)
-    before = Window.partitionBy("rank", "size").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = sized.groupBy("rank", "size", last_range.alias("range")).agg(F.count(F.lit(1)).alias("n"))
-    ranges = ranges.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    plan = stored(plan, "mix-plan")
-    cuts = ranges.join(plan, ["rank", "size"]).where("before <= extra and extra < before + n").select(
-        "rank", "size", F.col("range").alias("cut"), (F.col("extra") - F.col("before")).alias("in_cut")
+    passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
+    targets = targets.withColumn("passes", passes).withColumn(
+        "extra", F.rint(F.col("target") - F.col("passes") * F.col("source_size")).cast("long")
     )
-    plan = stored(plan.join(cuts, ["rank", "size"], "left"), "mix-plan")
-
-    planned = sized.withColumn("range", last_range).join(plan, ["rank", "size"], "left")
-    shown = ["doc_id", "size", "source_size", "target"]
-    one_more = (F.col("cut").isNull() | (F.col("range") < F.col("cut"))).cast("int")
-    clear = planned.where("cut is null or range <> cut").select(
-        *shown, F.coalesce(F.col("passes") + one_more, F.lit(0)).alias("copies")
+    wanted = targets.where("extra > 0").select(F.col("source").alias("of"), "rank", "extra")
+    rows = sized.where("size > 0").join(wanted, F.col("source").eqNullSafe(F.col("of"))).select(
+        "rank", "extra", "size", "draw", F.shiftright("draw", 64 - DRAW_BITS).alias("range")
+    )
+    ranges = rows.groupBy("rank", "extra", "range").agg(F.sum("size").alias("words"), F.count_distinct("draw").alias("n"))
+    earlier = Window.partitionBy("rank").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+    ranges = ranges.withColumn("draws", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    # The first range that exceeds the budget; without one the budget takes the whole source.
+    exceeds = F.when(F.col("before") + F.col("words") > F.col("extra"), F.struct("range", "draws", "n"))
+    every = Window.partitionBy("rank")
+    cut = F.coalesce(F.min(exceeds).over(every), F.max(F.struct("range", "draws", "n")).over(every))
+    ranges = ranges.withColumn("cut", cut)
+    near = (F.col("draws") + F.col("n") >= F.col("cut.draws") - max(OPEN_DRAWS)) & (
+        F.col("draws") <= F.col("cut.draws") + F.col("cut.n") + max(OPEN_DRAWS)
     )
-    order = Window.partitionBy("rank", "size").orderBy("draw", "doc_id")
-    split = planned.where("range = cut").withColumn("row", F.row_number().over(order)).select(
-        *shown, (F.col("passes") + (F.col("row") <= F.col("in_cut")).cast("int")).alias("copies")
+    opened = rows.join(ranges.where(near).select("rank", "range", "before"), ["rank", "range"])
+    cuts = opened.select("rank", "extra", "before", "draw", "size").groupBy("rank").applyInPandas(
+        _fit_source, "rank int, low long, chosen array<long>"
     )
-    return clear.union(split)
+    return stored(targets.join(cuts, "rank", "left").drop("rank", "extra"), "mix-plan")
+
+
+def _copies() -> Column:
+    once_more = (F.col("draw") < F.col("low")) | F.array_contains("chosen", F.col("draw"))
+    return F.col("passes") + F.coalesce(once_more, F.lit(False)).cast("int")
+
+
+def _sized(docs: DataFrame, seed: int) -> DataFrame:
+    """``(doc_id, source, size, draw)`` of every document, written once so that texts are split once."""
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return stored(docs.select("doc_id", "source", words.alias("size"), _draw(seed).alias("draw")), "document-sizes")
+
+
+def mix_sources(
+    docs: DataFrame, seed: int = 0, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3
+) -> DataFrame:
+    """``(doc_id, size, source_size, target, copies)``: how often the mix takes each document.
+
+    Size is the number of words.  A source is taken whole as often as its
+    target allows, and once more in part.  Documents join that part in the
+    order of a seeded draw, up to a cut that sums over ranges of draws locate.
+    Near the cut documents are counted by exact length, and a subset-sum table
+    picks how many of each length bring the source to its target.  So only a
+    few documents per source ever meet in a task, however large the source,
+    and the plan is one short row per source by which every document can tell
+    its own copies.
+
+    Empty and null texts have size 0 and are never taken.  Rows with the same
+    ``doc_id`` (without one: the same text) are taken together, each counting.
+    An empty table gives an empty result.  Columns other than ``doc_id``,
+    ``source`` and ``text`` aren't read.
+    """
+    sized = _sized(docs, seed)
+    plan = _plan(sized, weights, max_repeats).withColumnRenamed("source", "of")
+    planned = sized.join(plan, F.col("source").eqNullSafe(F.col("of")))
+    copies = F.when(F.col("size") > 0, _copies()).otherwise(0)
+    return planned.select("doc_id", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, with all columns.
 
-    ``doc_id`` is expected to be unique.  Rows that the mix doesn't take, such
-    as empty texts, are left out.
+    Each row tells its copies where it is read, by the plan of its source;
+    see :func:`mix_sources` for nulls, repeated rows and empty tables.  Rows
+    that the mix doesn't take, such as empty texts, are left out.
     """
-    copies = mix_sources(docs, seed).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_n"))
-    taken = docs.join(stored(copies, "mix-copies"), F.col("doc_id") == F.col("_id"))
-    return taken.withColumn("_n", F.explode(F.array_repeat(F.lit(1), F.col("_n")))).select(*docs.columns)
+    names = docs.columns
+    columns = [f"_{i}" for i in range(len(names))]
+    plan = _plan(_sized(docs, seed), (1, 2, 3), 3).withColumnRenamed("source", "of").drop("source_size", "target")
+    read = {name: F.col(columns[names.index(name)]).alias(name) for name in ("doc_id", "source", "text")}
+    rows = docs.toDF(*columns).select(*columns, *read.values()).where(F.col("text").rlike(WORD))
+    rows = rows.withColumn("draw", _draw(seed)).join(plan, F.col("source").eqNullSafe(F.col("of")))
+    return rows.select(*columns, F.explode(F.array_repeat(F.lit(1), _copies())).alias("copy")).select(*columns).toDF(*names)

@@ -1,5 +1,6 @@
 """Operators on documents against plain Python over small made-up rows, and over empty tables."""
 
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -7,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from summa.llm.mixing import fit_budget, mix_sources, source_targets
+from summa.llm.mixing import fit_budget, mix_documents, mix_sources, source_targets
 from summa.llm.quality import host_verdicts, judge_documents, keep_good_documents
 from summa.llm.sharding import place, shard_documents, shard_tree
 from summa.llm.shingle_join import keep_one_of_each, near_duplicates
@@ -138,6 +139,25 @@ def test_the_mix_meets_its_targets_and_repeats_itself(spark):
     assert sorted(rows) == sorted(mix_sources(docs.repartition(5)).collect())
 
 
+def test_a_large_source_is_cut_exactly_whatever_ids_repeat_or_are_missing(spark):
+    rng = random.Random(1)
+    rows = [(i, "w " * min(int(rng.paretovariate(0.9)), 3000), "abc"[i % 7 % 3], "x") for i in range(6000)]
+    rows += [rows[i] for i in range(0, 60, 3) for _ in range(3)] + [(None, f"no id {i}", "a", "x") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _n string")
+    found = mix_sources(docs).collect()
+    taken, targets = Counter(), {r.source_size: r.target for r in found}
+    for r in found:
+        taken[r.source_size] += r["size"] * r.copies
+    assert len(found) == len(rows) and all(abs(taken[s] - target) <= 1 for s, target in targets.items())
+    # Rows come out as often as planned, repeated ones and those without an id included.
+    planned = Counter()
+    for r in found:
+        planned[r.doc_id] += r.copies
+    mixed = mix_documents(docs)
+    assert mixed.columns == docs.columns
+    assert Counter(r.doc_id for r in mixed.collect()) == +planned
+
+
 def _shingles(text):
     words = [w.encode().lower() for w in WORD.findall(text or "")]
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
@@ -157,7 +177,7 @@ def test_near_duplicates_match_all_pairs(spark):
 
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], SCHEMA)
-    for operator in (shard_documents, judge_documents, keep_good_documents, mix_sources, near_duplicates, keep_one_of_each):
+    for operator in (shard_documents, judge_documents, keep_good_documents, mix_sources, mix_documents, near_duplicates, keep_one_of_each):
         assert operator(docs).count() == 0, operator.__name__
 
 
