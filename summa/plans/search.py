@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from summa.functions.text import fold_case, phrase_terms, split_on_spaces
 from summa.functions.times import utc_day
 from summa.operators.index import term_frequency as term_frequency_of
-from summa.operators.index import with_document_frequency
+from summa.operators.index import document_frequency, with_document_frequency
+from summa.operators.patterns import matching_terms
+from summa.operators.proximity import smallest_window
 from summa.operators.tokens import tokenize
 from summa.plans.text_index import documents_with_tokens
 from summa.session import stored
@@ -151,6 +153,59 @@ def phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return searches.join(matches, "phrase").select("query_id", "doc", "matches")
 
 
+def proximity_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(query_id, doc, width, path, byte_offset, position)``: where the terms of a search stand closest together.
+
+    Only searches with two or more terms count, and a window never spans
+    lines.  Each distinct term set is looked up once.  Only lines that hold
+    its rarest term are candidates; the positions of all its terms there are
+    merged in one pass.  Equally small windows tie by path, offset and
+    position.
+    """
+    searches = _searches(spark, tables_dir).where(F.size("terms") > 1)
+    searches = searches.select("query_id", F.array_sort("terms").alias("term_set"))
+    parts = searches.select("term_set").distinct().select("term_set", F.posexplode("term_set").alias("number", "term"))
+    words = _folded_lines(spark, tables_dir).select("path", "byte_offset", "doc", split_on_spaces("line").alias("words"))
+    places = words.select("path", "byte_offset", "doc", F.posexplode("words").alias("position", "term"))
+    places = places.join(parts.select("term").distinct(), "term", "left_semi").groupBy("term", "path", "byte_offset", "doc").agg(
+        F.collect_list("position").alias("positions")
+    )
+    places = stored(places, "searched-places")
+    counts = places.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    rarest = parts.join(counts, "term", "left").groupBy("term_set").agg(
+        F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term")).alias("r")
+    ).where("r.n > 0").select("term_set", "r.term")
+    lines = rarest.join(places, "term").select("term_set", "path", "byte_offset")
+    found = lines.join(parts, "term_set").join(places, ["term", "path", "byte_offset"])
+    numbered = F.transform("positions", lambda p: F.struct(p.alias("position"), F.col("number").alias("term")))
+    found = found.groupBy("term_set", "path", "byte_offset", "doc").agg(F.collect_list(numbered).alias("places"))
+    found = found.where(F.size("places") == F.size("term_set"))
+    window = smallest_window(F.array_sort(F.flatten("places")), F.size("term_set"))
+    best = found.withColumn("w", window).groupBy("term_set", "doc").agg(
+        F.min(F.struct("w.width", "path", "byte_offset", "w.position")).alias("best")
+    )
+    return searches.join(best, "term_set").select("query_id", "doc", "best.*")
+
+
+def search_patterns(terms: DataFrame, least: int = 5) -> DataFrame:
+    """``(pattern)``: for each ``term`` of ``least`` or more characters its end, its beginning and both around a ``*``."""
+    n, term = F.length("term"), F.col("term")
+    star = F.lit("*")
+    patterns = F.array(
+        F.concat(star, F.substring(term, F.lit(3), n)),
+        F.concat(F.substring(term, F.lit(1), n - 2), star),
+        F.concat(F.substring(term, F.lit(1), F.lit(2)), star, F.substring(term, n - 1, F.lit(2))),
+    )
+    return terms.where((n >= least) & ~term.contains("*")).select(F.explode(patterns).alias("pattern")).distinct()
+
+
+def wildcard_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(pattern, term, df, cf)``: indexed terms that fit patterns made from the searched terms."""
+    asked = search_terms(_searches(spark, tables_dir)).select("term").distinct()
+    vocabulary = document_frequency(folded_frequency(spark, tables_dir)).where("term <> ''")
+    return matching_terms(search_patterns(asked), stored(vocabulary, "vocabulary"))
+
+
 def query_term_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(term, searches, sessions, df)`` per distinct query term."""
     searches = _searches(spark, tables_dir)

@@ -116,3 +116,35 @@ ranked AS (
   FROM answered a JOIN arrivals r USING (path) JOIN searches s USING (query_id))
 SELECT query_id, issued_at, path, arrived_at FROM ranked WHERE place = 1 AND arrived_at > issued_at
 """
+
+PROXIMITY_SEARCH = _FOLDED + _SEARCHES + """
+, line_words AS (SELECT DISTINCT path, byte_offset, term FROM tokens),
+whole AS (
+  SELECT q.query_id, w.path, w.byte_offset, list(q.term) AS wanted
+  FROM qterms q JOIN nterms n USING (query_id) JOIN line_words w USING (term)
+  WHERE n.n_terms > 1 GROUP BY q.query_id, n.n_terms, w.path, w.byte_offset HAVING count(*) = n.n_terms),
+places AS (
+  SELECT w.query_id, w.wanted, l.path, l.byte_offset, l.doc, l.terms, unnest(range(1, len(l.terms) + 1)) AS i
+  FROM whole w JOIN line_terms l USING (path, byte_offset)),
+starts AS (
+  SELECT *, list_max(list_transform(wanted, lambda t: list_position(terms[i:], t))) AS width,
+         len(list_filter(wanted, lambda t: list_position(terms[i:], t) IS NULL)) AS missing
+  FROM places WHERE list_contains(wanted, terms[i])),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY query_id, doc ORDER BY width, path, byte_offset, i) AS place
+  FROM starts WHERE missing = 0)
+SELECT query_id, doc, CAST(width AS INTEGER) AS width, path, byte_offset, CAST(i - 1 AS INTEGER) AS position
+FROM ranked WHERE place = 1
+"""
+
+WILDCARD_SEARCH = _FOLDED + _SEARCHES + """
+, asked AS (SELECT DISTINCT term FROM qterms WHERE length(term) >= 5 AND NOT contains(term, '*')),
+patterns AS (
+  SELECT '' AS head, substr(term, 3) AS tail FROM asked
+  UNION SELECT substr(term, 1, length(term) - 2), '' FROM asked
+  UNION SELECT substr(term, 1, 2), substr(term, length(term) - 1) FROM asked),
+vocabulary AS (SELECT term, count(*) AS df, sum(tf) AS cf FROM freq WHERE term <> '' GROUP BY term)
+SELECT head || '*' || tail AS pattern, term, df, cf
+FROM patterns JOIN vocabulary
+  ON starts_with(term, head) AND ends_with(term, tail) AND length(term) >= length(head) + length(tail)
+"""
