@@ -116,7 +116,7 @@ def judge_documents(docs: DataFrame, host: str = "source", max_rate: float = 0.5
     the texts, are grouped by host and joined with the verdicts.  Null and
     empty texts fail; repeated rows are judged alike; other columns aren't read.
     """
-    features = stored(text_features(docs.withColumnRenamed(host, "host"), ["doc_id", "host"]), "text-features")
+    features = stored(text_features(docs.select("doc_id", F.col(host).alias("host"), "text"), ["doc_id", "host"]), "text-features")
     verdicts = stored(host_verdicts(features, "host", max_rate), "host-verdicts").select(
         F.col("host").alias("_host"), F.col("rate").alias("host_rate"), "rejected"
     )

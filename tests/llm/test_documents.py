@@ -7,11 +7,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from summa.llm.mixing import fit_budget, mix_documents, mix_sources, source_targets
 from summa.llm.quality import host_verdicts, judge_documents, keep_good_documents
 from summa.llm.sharding import place, shard_documents, shard_tree
-from summa.llm.shingle_join import keep_one_of_each, near_duplicates
+from summa.llm.shingle_join import _may_be_similar, _sketch, keep_one_of_each, near_duplicates
 from tests.llm.rows import SCHEMA, documents, frame
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -163,6 +164,19 @@ def _shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def test_sketches_never_rule_out_a_similar_pair():
+    rng = np.random.default_rng(3)
+    for n in [1, 2, 3, 5, 16, 17, 100, 999, 5000]:
+        shared = rng.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2)
+        for extra in {0, n // 8, n // 4}:
+            a = np.unique(np.concatenate([shared, rng.integers(0, 1 << 63, extra, dtype=np.uint64) * np.uint64(2)]))
+            b = np.unique(shared)
+            similar = 100 * len(b) >= 80 * len(a)
+            assert _may_be_similar(_sketch(a), _sketch(b)) >= similar
+        other = rng.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2)
+        assert n < 100 or not _may_be_similar(_sketch(np.unique(shared)), _sketch(np.unique(other)))
+
+
 def test_near_duplicates_match_all_pairs(spark):
     texts = {i: text for i, text, *_ in documents()}
     sets = {i: _shingles(text) for i, text in texts.items()}
@@ -185,3 +199,13 @@ def test_null_ids_do_not_fail(spark):
     docs = frame(spark, [(None, "a b c d e f", "s", ""), (None, None, None, ""), (4, "a b c d e f", "s", "")])
     for operator in (shard_documents, judge_documents, mix_sources, near_duplicates):
         assert operator(docs).count() == 3, operator.__name__
+
+
+def test_columns_may_have_any_other_names(spark):
+    extra = ["host", "_id", "_n", "_copy", "copy", "draw", "low", "n", "_0"]
+    docs = frame(spark).select("doc_id", "text", "source", *[F.lit(7).alias(name) for name in extra])
+    for operator in (judge_documents, mix_sources, near_duplicates, shard_documents):
+        assert operator(docs).count() == len(documents()), operator.__name__
+    for operator in (keep_good_documents, mix_documents, keep_one_of_each):
+        kept = operator(docs)
+        assert kept.columns == docs.columns and kept.where(" and ".join(f"{name} = 7" for name in extra)).count() == kept.count() > 0
