@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from summa.llm.packing import hilbert_keys, pack_documents
 from summa.llm.personal_data import BASE_KINDS, find_personal_data, luhn, mask_documents, mask_personal_data, mod_97, scan_documents
-from summa.llm.tokens import WordEncoder, count_tokens, load_tokenizer
+from summa.llm.tokens import WordEncoder, byte_batches, count_tokens, load_tokenizer
 from tests.llm.rows import SCHEMA, documents, frame
 
 PATTERNS = {
@@ -103,6 +103,26 @@ def test_special_strings_and_long_texts_are_encoded_as_the_library_does(library,
         assert _ids(encoder.encode(text)) == library.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_are_batched_by_bytes_and_split_at_white_space():
+    texts = ["é" * 30, None, "ab cd " * 50, "", "x" * 200, "end"]
+    batches = list(byte_batches(texts, 100))
+    joined = [""] * len(texts)
+    for batch in batches:
+        assert len(batch) == 1 or sum(len(part.encode()) for _, part in batch) <= 100
+        for number, part in batch:
+            joined[number] += part
+    assert joined == [text or "" for text in texts]
+
+
+def test_a_tokenizer_that_joins_across_words_is_refused():
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    other = Tokenizer(models.BPE(vocab={"a": 0, " ": 1, "a ": 2}, merges=[("a", " ")], unk_token="a"))
+    other.pre_tokenizer = pre_tokenizers.Split("\n", "isolated")
+    with pytest.raises(ValueError):
+        WordEncoder(other.to_str())
+
+
 def test_token_counts(spark, library):
     texts = {i: text or "" for i, text, *_ in documents()}
     for r in count_tokens(frame(spark), load_tokenizer(spark)).collect():
