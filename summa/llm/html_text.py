@@ -18,6 +18,16 @@ BLOCKS = frozenset(
 #: Blocks with an empty line before and after them.
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 
+#: Elements whose text stands on lines of its own.
+OWN_LINES = BLOCKS | {"caption", "optgroup", "option"}
+
+#: A table's column is at most WIDE characters wide, and columns that would begin beyond LINE aren't aligned.
+#: So padding stays in proportion to the number of lines, whatever the longest cell is.
+WIDE, LINE = 100, 400
+
+#: Row spans are followed in this many columns.
+SPANNED = 200
+
 #: Open elements that a start tag closes, and the elements beyond which it can't reach.
 _CLOSES = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -177,7 +187,7 @@ class Renderer:
         if tag == "br":
             self.end_line(forced=True)
             return
-        if tag in BLOCKS:
+        if tag in OWN_LINES:
             self.end_line()
             self.gap |= tag in SPACED
         if tag == "hr":
@@ -196,8 +206,11 @@ class Renderer:
             if (node.attributes.get("type") or "text").lower() in ("button", "submit", "reset", "text"):
                 self.text(node.attributes.get("value") or "")
         else:
+            if tag == "optgroup":
+                self.text(node.attributes.get("label") or "")
+                self.end_line()
             self.children(node)
-        if tag in BLOCKS:
+        if tag in OWN_LINES:
             self.end_line()
             self.gap |= tag in SPACED
 
@@ -232,17 +245,48 @@ def _parts(node: Node, tags: set[str], through: set[str]) -> list[Node]:
     return found
 
 
+def _span(cell: Node, name: str, most: int) -> int:
+    """How many columns or rows a cell covers; 0 rows mean all that follow."""
+    value = (cell.attributes.get(name) or "").strip()
+    span = int(value) if re.fullmatch("[0-9]{1,5}", value) else 1
+    return min(span or (most if name == "rowspan" else 1), most)
+
+
+def place_cells(table: Node) -> list[dict[int, list[str]]]:
+    """For each row the lines of its cells by column; cells of earlier rows keep the columns that they span."""
+    rows: list[dict[int, list[str]]] = []
+    taken: dict[int, int] = {}  # by column, the first row in which it is free again
+    within = None
+    for part in _parts(table, {"tr", *_SECTIONS}, set()):
+        section = None if part.tag == "tr" else part
+        if section is not within or section:
+            taken, within = {}, section
+        for row in [part] if part.tag == "tr" else _parts(part, {"tr"}, set()):
+            cells: dict[int, list[str]] = {}
+            column = 0
+            for cell in _parts(row, {"td", "th"}, set()):
+                while taken.get(column, 0) > len(rows):
+                    column += 1
+                cells[column] = render(cell)
+                width, height = _span(cell, "colspan", 100), _span(cell, "rowspan", 1 << 16)
+                if height > 1:
+                    taken.update(dict.fromkeys(range(column, min(column + width, SPANNED)), len(rows) + height))
+                column += width
+            rows.append(cells)
+    return rows
+
+
 def table_lines(table: Node) -> list[str]:
     """A table with its columns aligned; text outside rows and cells comes before it."""
-    rows = []
-    for row in _parts(table, {"tr"}, {"thead", "tbody", "tfoot"}):
-        cells: list[list[str]] = []
-        for cell in _parts(row, {"td", "th"}, set()):
-            span = cell.attributes.get("colspan") or ""
-            cells += [render(cell), *[[]] * (min(int(span), 100) - 1 if re.fullmatch("[1-9][0-9]{0,3}", span) else 0)]
-        rows.append(cells)
-    columns = max(map(len, rows), default=0)
-    widths = [max((len(line) for row in rows if c < len(row) for line in row[c]), default=0) for c in range(columns)]
+    rows = place_cells(table)
+    widths: dict[int, int] = {}
+    for cells in rows:
+        for column, cell in cells.items():
+            widths[column] = max([widths.get(column, 0), *(len(line) for line in cell if len(line) <= WIDE)])
+    starts, start = {}, 0
+    for column in sorted(widths):
+        starts[column] = min(start, LINE)
+        start += widths[column] + 2
     lines: list[str] = []
     structure = {"tr", "thead", "tbody", "tfoot", "td", "th", "colgroup"}
 
@@ -256,10 +300,13 @@ def table_lines(table: Node) -> list[str]:
         return outside
 
     lines += render(stray(table))
-    for row in rows:
-        for i in range(max(map(len, row), default=0)):
-            cells = [(cell[i] if i < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
-            lines.append("  ".join(cells).rstrip(" "))
+    for cells in rows:
+        for i in range(max(map(len, cells.values()), default=0)):
+            line = ""
+            for column, cell in cells.items():
+                if i < len(cell) and cell[i]:
+                    line = (line + "  " if line else "").ljust(starts[column]) + cell[i]
+            lines.append(line)
     return lines
 
 

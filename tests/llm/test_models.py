@@ -60,6 +60,10 @@ PAGES = {
     "<table>lost<tr><td>cell</td></tr></table>": "lost\ncell",
     "<table><td>a<td>b</table>": "a  b", "<table><tr><td>a</td></tr><th>b</th><tbody><td>c</table>": "a\nb\nc",
     "<table><colgroup><col><tr><td>a<td>b</table>": "a  b", "<table><tr><tbody><td>a</table>": "a",
+    "<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d</table>": "a  b\n   c\nd",
+    "<table><tbody><tr><td rowspan=9>a<td>b<tbody><tr><td>c<td>d</table>": "a  b\nc  d",
+    "<table><tr><td colspan=2 rowspan=0>ab<td>c<tr><td>d<tr><td>e</table>": "ab  c\n    d\n    e",
+    "a<select><option>red<option>blue<optgroup label=dark><option>navy</select>b": "a\nred\nblue\ndark\nnavy\nb",
     "": "", "plain": "plain", "</div></p>x<li>y": "x\ny", "<p>a</p><hr><blockquote>q</blockquote>": "a\n\n---\n\n> q",
 }
 
@@ -87,6 +91,16 @@ def test_deep_pages_take_linear_time():
     assert visible_text("<b><table><td>" + "<span>" * 100_000 + "</b>" * 100_000 + "x<p>" * 1000).split() == ["x"] * 1000
 
 
+def test_a_long_cell_does_not_widen_the_other_rows():
+    page = "<table><tr><td>" + "w" * 24_000 + "<td>k" + "<tr><td>a<td>b" * 2_000 + "</table>"
+    lines = visible_text(page).split("\n")
+    assert lines == ["w" * 24_000 + "  k"] + ["a  b"] * 2_000
+
+
+def test_no_pages_have_no_texts(spark):
+    assert extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a"), (2, None, None), (1, "u", "<p>a")], "page_id long, url string, html string")
     assert sorted((r.page_id, r.text) for r in extract_pages(pages).collect() if r.text) == [(1, "a"), (1, "a")]
