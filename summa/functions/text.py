@@ -110,8 +110,8 @@ def url_decoded_file_name(name: Column | str) -> Column:
     return F.url_decode(F.replace(_col(name), F.lit("+"), F.lit("%2B")))
 
 
-def query_terms(text: Column | str) -> Column:
-    """Distinct lower-cased terms of a typed search.
+def query_words(text: Column | str) -> Column:
+    """Lower-cased words of a typed search in order, repeated ones included.
 
     One pair of enclosing double quotes is removed, the text is lower-cased,
     split on U+0020 and empty pieces are dropped.  Null text gives null.
@@ -120,7 +120,12 @@ def query_terms(text: Column | str) -> Column:
     quoted = (F.length(text) >= 2) & text.startswith('"') & text.endswith('"')
     inner = F.when(quoted, text.substr(F.lit(2), F.length(text) - 2)).otherwise(text)
     pieces = F.split(fold_case(inner), " ")
-    return F.array_distinct(F.filter(pieces, lambda p: p != ""))
+    return F.filter(pieces, lambda p: p != "")
+
+
+def query_terms(text: Column | str) -> Column:
+    """Distinct lower-cased terms of a typed search in order of first occurrence; null text gives null."""
+    return F.array_distinct(query_words(text))
 
 
 def phrase_terms(text: Column | str) -> Column:

@@ -70,3 +70,22 @@ def additive_effects(values: DataFrame, row: str, column: str, value: str, toler
         F.col("r").alias(row), "n", (F.col("total") / F.col("n")).alias("mean"),
         (F.lit(mean) + F.col("own") / (F.col("n") + 1)).alias("fitted"),
     )
+
+
+def expected_values(values: DataFrame, row: str, column: str, value: str) -> tuple[DataFrame, float]:
+    """``values`` with ``expected``, the sum of mean and both effects, and the typical deviation from it.
+
+    The effects are those of :func:`additive_effects`.  A column's effect
+    follows from the row effects by averaging what they leave over.  The
+    typical deviation is the root of the mean square over all values.  Rows
+    with a null key or value are left out; without values it is 0.
+    """
+    values = values.where(F.col(row).isNotNull() & F.col(column).isNotNull() & F.col(value).isNotNull())
+    rows = additive_effects(values, row, column, value).select(row, F.col("fitted").alias("_row"))
+    placed = values.join(rows, row)
+    rest = F.sum(F.col(value).cast("double") - F.col("_row")) / (F.count(F.lit(1)) + 1)
+    columns = placed.groupBy(column).agg(rest.alias("_column"))
+    expected = placed.join(columns, column).withColumn("expected", F.col("_row") + F.col("_column"))
+    expected = stored(expected.drop("_row", "_column"), "expected-values")
+    off = F.col(value).cast("double") - F.col("expected")
+    return expected, expected.agg(F.sqrt(F.avg(off * off))).first()[0] or 0.0

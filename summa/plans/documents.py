@@ -89,6 +89,19 @@ def document_change_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def version_line_counts(versions: DataFrame) -> DataFrame:
+    """``(doc_id, version, line, n)``: how often each stored version holds a line, named by a 64-bit hash.
+
+    Within one document 64 bits tell all lines apart.  A deleted version and
+    one without a body have no lines.
+    """
+    bodies = versions.groupBy("doc_id", "version").agg(
+        F.any_value(F.when(~F.col("deleted") & (F.col("body") != ""), F.col("body"))).alias("body")
+    )
+    lines = bodies.where("body is not null").select("doc_id", "version", F.explode(body_lines("body")).alias("line"))
+    return lines.groupBy("doc_id", "version", F.xxhash64("line").alias("line")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def document_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(doc_id, version, previous_version, added, removed, kept)``: lines changed by each stored version.
 
@@ -101,16 +114,11 @@ def document_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     before, so neighbouring versions meet in an aggregation, not in a join of
     their lines.
     """
-    versions = read_doc_versions(spark, tables_dir).groupBy("doc_id", "version").agg(
-        F.any_value(F.when(~F.col("deleted") & (F.col("body") != ""), F.col("body"))).alias("body")
-    )
     order = Window.partitionBy("doc_id").orderBy("version")
     steps = read_doc_versions(spark, tables_dir).select("doc_id", "version").distinct().select(
         "doc_id", "version", F.lag("version").over(order).alias("previous_version"), F.lead("version").over(order).alias("next")
     )
-    lines = versions.where("body is not null").select("doc_id", "version", F.explode(body_lines("body")).alias("line"))
-    # Within one document 64 bits tell all lines apart.
-    counts = lines.groupBy("doc_id", "version", F.xxhash64("line").alias("line")).agg(F.count(F.lit(1)).alias("n"))
+    counts = version_line_counts(read_doc_versions(spark, tables_dir))
     none, n = F.lit(0).cast("bigint"), F.col("n")
     to = lambda version, now, before: F.struct(F.col(version).alias("version"), now.alias("now"), before.alias("before"))
     sent = counts.join(steps, ["doc_id", "version"]).select(
@@ -129,6 +137,39 @@ def document_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_line_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(doc_id, line_no, line, since_version, since)``: which version brought each current line in, and when.
+
+    The k-th line of a text dates from the lowest version since which every
+    stored version has held that text at least k times.  Moving a line
+    changes nothing, and a line that was removed and restored dates from its
+    return.
+
+    Versions are numbered back from the current one.  As long as a text's
+    numbers have no gap, the smallest count so far says how many of its
+    lines go back that far, so each version where it falls dates a range of
+    k, and lines meet these ranges instead of all versions.
+    """
+    versions = read_doc_versions(spark, tables_dir)
+    back = Window.partitionBy("doc_id").orderBy(F.col("version").desc())
+    steps = versions.groupBy("doc_id", "version").agg(F.any_value("updated_at").alias("since"))
+    steps = steps.withColumn("age", F.row_number().over(back))
+    text = Window.partitionBy("doc_id", "line").orderBy("age")
+    held = version_line_counts(versions).join(steps, ["doc_id", "version"])
+    held = held.withColumn("place", F.row_number().over(text)).withColumn("most", F.min("n").over(text))
+    held = held.where("place = age").withColumn("older", F.lead("most", 1, 0).over(text)).where("older < most")
+    ranges = held.select("doc_id", F.col("line").alias("text"), "older", "most", F.col("version").alias("since_version"), "since")
+    lines = _live(spark, tables_dir).select("doc_id", F.posexplode(body_lines("body")).alias("line_no", "line"))
+    lines = lines.withColumn("text", F.xxhash64("line"))
+    nth = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy("line_no"))
+    dated = lines.withColumn("k", nth).join(ranges, ["doc_id", "text"]).where("k > older and k <= most")
+    return dated.select("doc_id", (F.col("line_no") + 1).cast("bigint").alias("line_no"), "line", "since_version", "since")
+
+
+def write_document_line_origins(spark: SparkSession, tables_dir: str, output_path: str) -> None:
+    write_table(document_line_origins(spark, tables_dir), output_path, [tables_dir])
+
+
 # ---------------------------------------------------------------- indexes
 
 

@@ -108,3 +108,24 @@ SELECT s.doc_id, s.version, s.previous_version,
 FROM steps s LEFT JOIN met m ON m.doc_id = s.doc_id AND m.version = s.version
 GROUP BY s.doc_id, s.version, s.previous_version
 """
+
+_BODY_LINES = r"""regexp_split_to_array(
+    regexp_replace(regexp_replace(body, '^\x{FEFF}', ''), '(\r\n|\r|\n)$', ''), '\r\n|\r|\n')"""
+
+DOCUMENT_LINE_ORIGINS = _live() + """
+, held AS (
+  SELECT doc_id, version, line, count(*) AS n FROM (
+    SELECT doc_id, version, unnest(""" + _BODY_LINES + """) AS line FROM dv WHERE NOT deleted AND body <> '')
+  GROUP BY ALL),
+now AS (
+  SELECT doc_id, line_no, line, row_number() OVER (PARTITION BY doc_id, line ORDER BY line_no) AS k FROM (
+    SELECT doc_id, unnest(lines) AS line, unnest(range(1, len(lines) + 1)) AS line_no
+    FROM (SELECT doc_id, """ + _BODY_LINES + """ AS lines FROM live))),
+lacking AS (
+  SELECT l.doc_id, l.line_no, max(v.version) AS version
+  FROM now l JOIN dv v USING (doc_id) LEFT JOIN held h ON h.doc_id = v.doc_id AND h.version = v.version AND h.line = l.line
+  WHERE coalesce(h.n, 0) < l.k GROUP BY ALL)
+SELECT l.doc_id, l.line_no, l.line, min(v.version) AS since_version, arg_min(v.updated_at, v.version) AS since
+FROM now l LEFT JOIN lacking x USING (doc_id, line_no) JOIN dv v ON v.doc_id = l.doc_id
+WHERE x.version IS NULL OR v.version > x.version GROUP BY ALL
+"""

@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from summa.functions.numbers import to_float
+from summa.functions.text import is_hidden
 from summa.functions.times import utc_day, utc_moment
+from summa.operators.records import entry_problem, parse_entry, unpivot_record
 from summa.operators.sinks import sink_key_value, write_table
 from summa.operators.summary import render_report, student_summary
 from summa.plans.grades import marks_of
@@ -22,6 +25,7 @@ from summa.sources.mark_events import (
     read_mark_events,
     rejection_reason,
     valid_events,
+    winning_events,
 )
 
 _HOUR_MICROS = 3_600_000_000.0
@@ -154,6 +158,42 @@ def feed_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_pair.select("course", "student", "feed_mark", "file_marks", status.alias("status"))
 
 
+def consolidated_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(course, student, mark_text, mark, source, decided_at)``: the official mark, from whichever spoke last.
+
+    Course files speak when they were last modified, the feed when its
+    latest valid event happened; at the same moment the feed decides.  Among
+    file entries of one moment the larger path, offset and position decides.
+    A pair whose last word is a retraction has no mark.
+
+    Both sides become records of one shape, and the largest record of each
+    pair is found by an aggregation that combines before the shuffle.
+    """
+    lines = read_course_lines(spark, tables_dir, ["path", "byte_offset", "line", "modified_at"])
+    lines = lines.where(~is_hidden("path")).distinct()
+    entries = parse_entry(unpivot_record(lines, keep=["path", "byte_offset", "modified_at"]))
+    order = ["decided_at", "from_feed", "path", "byte_offset", "position"]
+    files = entries.where(entry_problem("mark_text").isNull()).select(
+        "course", "student", F.col("modified_at").alias("decided_at"), F.lit(False).alias("from_feed"),
+        "path", "byte_offset", "position", "mark_text", to_float("mark_text").alias("mark"), F.lit("set").alias("op"),
+    )
+    feed = winning_events(valid_events(_events(spark, tables_dir))).select(
+        "course", "student", F.col("event_time").alias("decided_at"), F.lit(True).alias("from_feed"),
+        F.lit("").alias("path"), F.lit(0).alias("byte_offset"), F.lit(0).alias("position"), "mark_text", "mark", "op",
+    )
+    last = files.unionByName(feed).groupBy("course", "student").agg(
+        F.max(F.struct(*order, "mark_text", "mark", "op")).alias("last")
+    )
+    source = F.when(F.col("last.from_feed"), F.lit("feed")).otherwise(F.lit("file"))
+    return last.where("last.op = 'set'").select(
+        "course", "student", "last.mark_text", "last.mark", source.alias("source"), "last.decided_at"
+    )
+
+
+def write_consolidated_marks(spark: SparkSession, tables_dir: str, output_path: str) -> None:
+    write_table(consolidated_marks(spark, tables_dir), output_path, [tables_dir])
+
+
 def feed_grade_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(student, n, avg_mark, label, courses)`` built from the marks in force, ascending by student."""
     marks = current_marks(spark, tables_dir).select("student", "course", "mark_text", "mark")

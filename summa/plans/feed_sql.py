@@ -89,3 +89,20 @@ periods AS (
 SELECT course, student, event_time AS valid_from, valid_to, mark_text, mark, event_id
 FROM periods WHERE op = 'set' AND (valid_to IS NULL OR valid_to > event_time)
 """
+
+CONSOLIDATED_MARKS = _ENTRIES + ", " + _DEDUP + """,
+dated AS (SELECT path, byte_offset, any_value(modified_at) AS modified_at FROM course_lines GROUP BY ALL),
+records AS (
+  SELECT course, student, trim(mark_text) AS trimmed, mark_text, modified_at AS decided_at, 0 AS feed, path, byte_offset,
+         position, 'set' AS op
+  FROM parsed JOIN dated USING (path, byte_offset) WHERE problem IS NULL
+  UNION ALL
+  SELECT course, student, trim(mark_text), mark_text, event_time, 1, '', 0, 0, op FROM winners),
+decided AS (
+  SELECT *, row_number() OVER (PARTITION BY course, student
+                               ORDER BY decided_at DESC, feed DESC, path DESC, byte_offset DESC, position DESC) AS place
+  FROM records)
+SELECT course, student, mark_text, CAST(trimmed AS FLOAT) AS mark,
+       CASE WHEN feed = 1 THEN 'feed' ELSE 'file' END AS source, decided_at
+FROM decided WHERE place = 1 AND op = 'set'
+"""

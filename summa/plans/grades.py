@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from summa.functions.text import collapse_white_space, fold_case
 from summa.functions.numbers import to_float
-from summa.operators.effects import additive_effects
+from summa.operators.effects import additive_effects, expected_values
 from summa.operators.graph import connected_components
 from summa.operators.ranking import count_below
 from summa.operators.records import cast_mark_strict, entry_problem, parse_entry, unpivot_record
@@ -315,3 +315,35 @@ def adjusted_student_averages(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     fitted = additive_effects(_marks(spark, tables_dir), "student", "course", "mark")
     return fitted.select("student", "n", F.col("mean").alias("avg_mark"), F.col("fitted").alias("adjusted"))
+
+
+def doubtful_marks(spark: SparkSession, tables_dir: str, limit: float = 4.0) -> DataFrame:
+    """``(path, byte_offset, course, student, mark_text, mark, expected)``: marks that were probably mistyped.
+
+    A mark is expected to follow the student's other marks and how hard the
+    course marks.  Listed are entries that are off by at least ``limit``
+    times the typical deviation of all marks, up or down.
+    """
+    marks, typical = expected_values(_marks(spark, tables_dir), "student", "course", "mark")
+    off = F.abs(F.col("mark").cast("double") - F.col("expected"))
+    return marks.where((off >= limit * typical) & (off > 0)).select(
+        "path", "byte_offset", "course", "student", "mark_text", "mark", "expected"
+    )
+
+
+def student_term_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(student, term, n, avg_mark, previous_term, previous_avg)``: each student's average from term to term.
+
+    A term is the folder that directly holds a course file, and empty where
+    there is none.  The previous term is the last one in which the student
+    has a mark; the first has none.
+    """
+    term = F.regexp_extract("path", "([^/]*)/[^/]*$", 1).alias("term")
+    terms = _marks(spark, tables_dir).groupBy("student", term).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("mark").cast("double")).alias("avg_mark")
+    )
+    order = Window.partitionBy("student").orderBy("term")
+    return terms.select(
+        "student", "term", "n", "avg_mark",
+        F.lag("term").over(order).alias("previous_term"), F.lag("avg_mark").over(order).alias("previous_avg"),
+    )

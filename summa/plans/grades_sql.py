@@ -133,3 +133,12 @@ WHERE normal IN (SELECT normal FROM names GROUP BY normal HAVING count(*) >= 2)
 """
 
 GRADE_REPORT = GRADE_REPORT_QUARANTINED.replace("course_lines", "final_course_lines")
+
+STUDENT_TERM_REPORT = _ENTRIES + """
+, terms AS (
+  SELECT student, CASE WHEN contains(path, '/') THEN string_split(path, '/')[-2] ELSE '' END AS term,
+         count(*) AS n, avg(CAST(mark AS DOUBLE)) AS avg_mark
+  FROM marks GROUP BY ALL)
+SELECT *, lag(term) OVER w AS previous_term, lag(avg_mark) OVER w AS previous_avg
+FROM terms WINDOW w AS (PARTITION BY student ORDER BY term)
+"""

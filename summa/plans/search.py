@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from summa.functions.text import fold_case, phrase_terms, split_on_spaces
+from summa.functions.text import fold_case, phrase_terms, query_words, split_on_spaces
 from summa.functions.times import utc_day
 from summa.operators.index import term_frequency as term_frequency_of
 from summa.operators.index import document_frequency, with_document_frequency
@@ -311,3 +311,80 @@ def approx_daily_distinct_terms(spark: SparkSession, tables_dir: str, lg_config_
     return counts.join(estimates, "day", "left").select(
         "day", F.coalesce("distinct_terms", F.lit(0)).cast("bigint").alias("distinct_terms"), "searches"
     )
+
+
+def search_completions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """``(prefix, rank, text, searches)``: for every beginning of a search the ``k`` most frequent ones that start so.
+
+    Texts are lower-cased with single spaces; order and repeated words
+    count.  Equally frequent texts are ranked by their bytes.  Searches are
+    counted before their beginnings are formed, and each task keeps only the
+    ``k`` best of a beginning before the shuffle, so short beginnings that
+    most searches share stay small.
+    """
+    texts = _searches(spark, tables_dir).select(F.array_join(query_words("query_text"), " ").alias("text"))
+    counts = texts.where("text != ''").groupBy("text").agg(F.count(F.lit(1)).alias("searches"))
+    lengths = counts.select("text", "searches", F.explode(F.sequence(F.lit(1), F.char_length("text"))).alias("length"))
+    begun = lengths.select(F.substring("text", F.lit(1), F.col("length")).alias("prefix"), "text", "searches")
+    order = Window.partitionBy("prefix").orderBy(F.col("searches").desc(), "text")
+    ranked = begun.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("prefix", F.col("rank").cast("int").alias("rank"), "text", "searches")
+
+
+def search_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(failed_text, corrected_text, searches, sessions)``: what users searched for after finding nothing.
+
+    A search fails if no document holds all its terms.  Its correction is
+    the next search of the session that succeeds, whatever lies between;
+    without one it counts nowhere.  Texts are the distinct lower-cased terms
+    in the order typed.
+    """
+    searches = _searches(spark, tables_dir).where(F.col("session_id").isNotNull() & (F.size("terms") > 0))
+    answered = search_all_terms(spark, tables_dir).select("query_id").distinct().withColumn("found", F.lit(True))
+    texts = searches.select("query_id", "session_id", "issued_at", F.array_join("terms", " ").alias("text"))
+    texts = texts.join(answered, "query_id", "left")
+    # Read backwards, the correction is the last success so far.
+    later = Window.partitionBy("session_id").orderBy(F.col("issued_at").desc(), F.col("query_id").desc())
+    success = F.last(F.when(F.col("found"), F.col("text")), ignorenulls=True)
+    corrected = success.over(later.rowsBetween(Window.unboundedPreceding, -1))
+    failed = texts.withColumn("corrected_text", corrected).where("found is null and corrected_text is not null")
+    return failed.groupBy(F.col("text").alias("failed_text"), "corrected_text").agg(
+        F.count(F.lit(1)).alias("searches"), F.count_distinct("session_id").alias("sessions")
+    )
+
+
+def search_snippets(spark: SparkSession, tables_dir: str, length: int = 20) -> DataFrame:
+    """``(query_id, rank, doc, path, byte_offset, matched, snippet)``: the ten best documents with a passage of each.
+
+    A passage is ``length`` consecutive words of a line, or the whole line
+    if it is shorter.  Shown is the one with the most distinct terms of the
+    search; ties go to the smaller path, offset and first word.
+
+    Each distinct term set is looked up once.  A best passage ends with one
+    of the terms or starts the line, so each occurrence needs a look only at
+    the few words before it, and long lines take linear time.
+    """
+    searches = _searches(spark, tables_dir).where(F.size("terms") > 0)
+    searches = searches.select("query_id", F.array_sort("terms").alias("term_set"))
+    searches = searches.withColumn("set_id", F.xxhash64("term_set"))
+    ranked = search_ranked_top10(spark, tables_dir).join(searches, "query_id")
+    ranked = stored(ranked.select("query_id", "rank", "doc", "set_id", "term_set"), "ranked-documents")
+    wanted = ranked.select("set_id", "term_set", "doc").distinct()
+    wanted = wanted.select("set_id", "doc", F.explode("term_set").alias("term"))
+    lines = document_lines(read_text_lines(spark, tables_dir, ["path", "byte_offset", "line"]))
+    words = lines.select("path", "byte_offset", "doc", split_on_spaces(fold_case("line")).alias("words"))
+    places = words.select("path", "byte_offset", "doc", F.posexplode("words").alias("position", "term"))
+    places = places.join(wanted, ["doc", "term"])
+    line = Window.partitionBy("set_id", "path", "byte_offset").orderBy("position").rangeBetween(1 - length, 0)
+    places = places.withColumn("matched", F.size(F.collect_set("term").over(line)))
+    first = F.greatest(F.col("position") - (length - 1), F.lit(0)).alias("first")
+    best = places.groupBy("set_id", "doc").agg(
+        F.min(F.struct((-F.col("matched")).alias("missed"), "path", "byte_offset", first)).alias("best")
+    )
+    best = best.select("set_id", "doc", (-F.col("best.missed")).alias("matched"), "best.path", "best.byte_offset", "best.first")
+    shown = best.join(lines.select("path", "byte_offset", "line"), ["path", "byte_offset"])
+    passage = F.slice(split_on_spaces("line"), F.col("first") + 1, F.lit(length))
+    shown = shown.select("set_id", "doc", "path", "byte_offset", "matched", F.array_join(passage, " ").alias("snippet"))
+    return ranked.join(shown, ["set_id", "doc"]).select(
+        "query_id", "rank", "doc", "path", "byte_offset", "matched", "snippet"
+    )

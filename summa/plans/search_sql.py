@@ -148,3 +148,34 @@ SELECT head || '*' || tail AS pattern, term, df, cf
 FROM patterns JOIN vocabulary
   ON starts_with(term, head) AND ends_with(term, tail) AND length(term) >= length(head) + length(tail)
 """
+
+SEARCH_COMPLETIONS = "WITH " + _SEARCHES.strip().removeprefix(",") + """
+, texts AS (
+  SELECT array_to_string(list_filter(string_split(""" + fold("inner_text") + """, ' '), lambda p: p <> ''), ' ') AS text
+  FROM stext WHERE query_text IS NOT NULL),
+counts AS (SELECT text, count(*) AS searches FROM texts WHERE text <> '' GROUP BY text),
+begun AS (
+  SELECT substr(text, 1, n) AS prefix, text, searches
+  FROM (SELECT *, unnest(range(1, length(text) + 1)) AS n FROM counts))
+SELECT * FROM (
+  SELECT prefix, CAST(row_number() OVER (PARTITION BY prefix ORDER BY searches DESC, text) AS INTEGER) AS rank, text, searches
+  FROM begun) WHERE rank <= 10
+"""
+
+SEARCH_CORRECTIONS = _FOLDED + _SEARCHES + """
+, answered AS (
+  SELECT DISTINCT q.query_id FROM qterms q JOIN freq f USING (term) JOIN nterms n USING (query_id)
+  GROUP BY q.query_id, f.doc, n.n_terms HAVING count(*) = n.n_terms),
+pieces AS (
+  SELECT query_id, session_id, issued_at, list_filter(string_split(""" + fold("inner_text") + """, ' '), lambda p: p <> '') AS p
+  FROM stext WHERE query_text IS NOT NULL AND session_id IS NOT NULL),
+texts AS (
+  SELECT query_id, session_id, issued_at, query_id IN (SELECT query_id FROM answered) AS found,
+         array_to_string(list_filter(p, lambda term, i: list_position(p, term) = i), ' ') AS text
+  FROM pieces WHERE len(p) > 0),
+corrected AS (
+  SELECT f.query_id, f.session_id, f.text AS failed_text, arg_min(s.text, (s.issued_at, s.query_id)) AS corrected_text
+  FROM texts f JOIN texts s ON s.session_id = f.session_id AND (s.issued_at, s.query_id) > (f.issued_at, f.query_id)
+  WHERE s.found AND NOT f.found GROUP BY ALL)
+SELECT failed_text, corrected_text, count(*) AS searches, count(DISTINCT session_id) AS sessions FROM corrected GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from summa.operators.effects import additive_effects
+from summa.operators.effects import additive_effects, expected_values
 from summa.plans.grades import adjusted_student_averages, course_marks
 
 SCHEMA = "student string, course string, mark double, n int"
@@ -68,3 +68,18 @@ def test_student_averages_are_adjusted_for_their_courses(spark, odd_tables):
     found = adjusted_student_averages(spark, odd_tables).collect()
     assert len(found) == len(expected) and sum(r.n for r in found) == len(rows)
     assert all(r.adjusted == pytest.approx(expected[r.student], rel=1e-3) for r in found)
+
+
+def test_expected_values_equal_a_dense_solution(spark):
+    rows = _made_up_marks(5) + [("s1", "c1", 400.0)]
+    found, typical = expected_values(
+        spark.createDataFrame([(*r, 1) for r in rows] + [(None, "c1", 3.0, 1)], SCHEMA), "student", "course", "mark"
+    )
+    by_student, by_course = _dense(rows), _dense([(c, s, m) for s, c, m in rows])
+    mean = np.mean([r[2] for r in rows])
+    found = found.collect()
+    assert sorted((r.student, r.course, r.mark) for r in found) == sorted(rows)
+    for r in found:
+        assert r.expected == pytest.approx(by_student[r.student] + by_course[r.course] - mean, rel=1e-4)
+    assert typical == pytest.approx(np.sqrt(np.mean([(r.mark - r.expected) ** 2 for r in found])))
+    assert [r.mark for r in found if abs(r.mark - r.expected) >= 4 * typical] == [400.0]
