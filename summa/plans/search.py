@@ -360,9 +360,12 @@ def search_snippets(spark: SparkSession, tables_dir: str, length: int = 20) -> D
     if it is shorter.  Shown is the one with the most distinct terms of the
     search; ties go to the smaller path, offset and first word.
 
-    Each distinct term set is looked up once.  A best passage ends with one
-    of the terms or starts the line, so each occurrence needs a look only at
-    the few words before it, and long lines take linear time.
+    Each distinct term set is looked up once.  A passage with two terms or
+    more holds one besides the document's most frequent of them, so only
+    lines with such a term are searched; passages with one term are known
+    from the first place of each term.  A best passage ends with one of the
+    terms or starts the line, so each occurrence needs a look only at the
+    few words before it, and long lines take linear time.
     """
     searches = _searches(spark, tables_dir).where(F.size("terms") > 0)
     searches = searches.select("query_id", F.array_sort("terms").alias("term_set"))
@@ -374,17 +377,24 @@ def search_snippets(spark: SparkSession, tables_dir: str, length: int = 20) -> D
     lines = document_lines(read_text_lines(spark, tables_dir, ["path", "byte_offset", "line"]))
     words = lines.select("path", "byte_offset", "doc", split_on_spaces(fold_case("line")).alias("words"))
     places = words.select("path", "byte_offset", "doc", F.posexplode("words").alias("position", "term"))
-    places = places.join(wanted, ["doc", "term"])
-    line = Window.partitionBy("set_id", "path", "byte_offset").orderBy("position").rangeBetween(1 - length, 0)
-    places = places.withColumn("matched", F.size(F.collect_set("term").over(line)))
+    places = stored(places.join(wanted.select("doc", "term").distinct(), ["doc", "term"], "left_semi"), "wanted-places")
     first = F.greatest(F.col("position") - (length - 1), F.lit(0)).alias("first")
-    best = places.groupBy("set_id", "doc").agg(
-        F.min(F.struct((-F.col("matched")).alias("missed"), "path", "byte_offset", first)).alias("best")
-    )
+    passage = lambda matched: F.struct((-matched).alias("missed"), "path", "byte_offset", first)
+    terms = places.groupBy("doc", "term").agg(F.count(F.lit(1)).alias("n"), F.min(passage(F.lit(1))).alias("passage"))
+    terms = wanted.join(terms, ["doc", "term"])
+    single = terms.groupBy("set_id", "doc").agg(F.max(F.struct("n", "term")).alias("common"), F.min("passage").alias("passage"))
+    rarer = terms.join(single.select("set_id", "doc", "common"), ["set_id", "doc"]).where("term != common.term")
+    lines_of = places.select("doc", "term", "path", "byte_offset").distinct()
+    searched = rarer.select("set_id", "doc", "term").join(lines_of, ["doc", "term"]).drop("term").distinct()
+    near = searched.join(wanted, ["set_id", "doc"]).join(places, ["doc", "term", "path", "byte_offset"])
+    line = Window.partitionBy("set_id", "path", "byte_offset").orderBy("position").rangeBetween(1 - length, 0)
+    near = near.withColumn("matched", F.size(F.collect_set("term").over(line)))
+    passages = near.select("set_id", "doc", passage(F.col("matched")).alias("passage"))
+    best = passages.unionByName(single.drop("common")).groupBy("set_id", "doc").agg(F.min("passage").alias("best"))
     best = best.select("set_id", "doc", (-F.col("best.missed")).alias("matched"), "best.path", "best.byte_offset", "best.first")
     shown = best.join(lines.select("path", "byte_offset", "line"), ["path", "byte_offset"])
-    passage = F.slice(split_on_spaces("line"), F.col("first") + 1, F.lit(length))
-    shown = shown.select("set_id", "doc", "path", "byte_offset", "matched", F.array_join(passage, " ").alias("snippet"))
+    words = F.slice(split_on_spaces("line"), F.col("first") + 1, F.lit(length))
+    shown = shown.select("set_id", "doc", "path", "byte_offset", "matched", F.array_join(words, " ").alias("snippet"))
     return ranked.join(shown, ["set_id", "doc"]).select(
         "query_id", "rank", "doc", "path", "byte_offset", "matched", "snippet"
     )
