@@ -355,8 +355,7 @@ def search_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     in the order typed.
     """
     searches = _searches(spark, tables_dir).where(F.col("session_id").isNotNull() & (F.size("terms") > 0))
-    asked = _asked(searches)
-    found = answered(asked, _asked_frequency(spark, tables_dir, asked)).select(F.col("id").alias("query_id"), F.lit(True).alias("found"))
+    found = _answered(_asked(searches), _document_words(spark, tables_dir)).withColumn("found", F.lit(True))
     texts = searches.select("query_id", "session_id", "issued_at", F.array_join("terms", " ").alias("text"))
     texts = texts.join(found, "query_id", "left")
     # Read backwards, the correction is the last success so far.
