@@ -3,6 +3,8 @@
 import pytest
 
 from summa.plans import documents, feed, grades, search, text_index
+from summa.operators.index import with_document_frequency
+from summa.session import stored
 
 
 def plan(df) -> str:
@@ -44,3 +46,11 @@ def test_positional_index_shuffles_only_for_deduplication(spark, tables):
 def test_top_terms_per_document_limits_before_the_shuffle(spark, tables):
     text = plan(text_index.top_terms_per_document(spark, tables))
     assert "WindowGroupLimit" in text
+
+
+def test_document_frequencies_join_without_a_shuffle_of_the_index(spark):
+    rows = [(f"t{i % 7}", f"d{i}", 1) for i in range(50)]
+    index = stored(spark.createDataFrame(rows, "term string, doc string, tf long"), "test-index")
+    joined = with_document_frequency(index)
+    assert "Exchange hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert {r.term: r.df for r in joined.collect()} == {f"t{i}": 7 + (i == 0) for i in range(7)}
