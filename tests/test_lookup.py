@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from summa.operators.patterns import matching_terms
-from summa.operators.proximity import smallest_window
+from summa.operators.proximity import closest_places, smallest_window
 
 
 def test_patterns_match_like_regular_expressions(spark):
@@ -37,3 +37,24 @@ def test_smallest_windows_match_all_windows(spark):
     frame = spark.createDataFrame(rows, "i int, n int, places array<struct<position: int, term: int>>")
     found = frame.select("i", smallest_window(F.col("places"), F.col("n")).alias("w")).collect()
     assert {r.i: r.w and tuple(r.w) for r in found} == expected
+
+
+def test_closest_places_compare_all_files_of_a_document(spark):
+    rng = random.Random(9)
+    lines = [
+        (doc, f"/{folder}/{doc}", at, rng.choices("abcdef", k=rng.randrange(12)))
+        for doc, folders in (("notes", "xyz"), ("one", "x"), ("two", "y")) for folder in folders for at in range(15)
+    ]
+    sets = [("ab", [1, 2]), ("ace", [3]), ("bcdf", [4]), ("ag", [5])]
+    expected = set()
+    for terms, ids in sets:
+        for doc in {line[0] for line in lines}:
+            windows = [
+                (end - start, path, at, start) for name, path, at, words in lines if name == doc
+                for start in range(len(words)) for end in range(start, len(words) + 1) if set(terms) <= set(words[start:end])
+            ]
+            expected |= {(i, doc, *min(windows)) for i in ids if windows}
+    asked = spark.createDataFrame([(list(terms), ids) for terms, ids in sets], "terms array<string>, id array<long>")
+    table = spark.createDataFrame(lines, "doc string, path string, byte_offset long, words array<string>")
+    found = closest_places(asked, table)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)

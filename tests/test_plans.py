@@ -54,3 +54,8 @@ def test_document_frequencies_join_without_a_shuffle_of_the_index(spark):
     joined = with_document_frequency(index)
     assert "Exchange hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
     assert {r.term: r.df for r in joined.collect()} == {f"t{i}": 7 + (i == 0) for i in range(7)}
+
+
+def test_proximity_search_joins_no_searches_with_lines(spark, tables):
+    text = search.proximity_search(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "CoGroup" in text and "Join Inner" not in text
