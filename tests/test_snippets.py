@@ -3,6 +3,7 @@
 import random
 from datetime import datetime
 
+from summa.operators import snippets
 from summa.plans.search import search_ranked_top10, search_snippets
 
 NOW = datetime(2026, 1, 1)
@@ -44,3 +45,17 @@ def test_snippets_equal_a_search_of_every_passage(spark, tmp_path):
     found = search_snippets(spark, str(tmp_path)).collect()
     assert len(found) == len(expected) > 30
     assert set(map(tuple, found)) == expected
+
+
+def test_large_documents_are_searched_in_parts(spark, monkeypatch):
+    """A document cut into many parts has the passages of the whole."""
+    rng = random.Random(5)
+    lines = [(f"d{i % 2}", f"/d{i % 2}", i, " ".join(rng.choices("abcdefgh", [9, 9, 9, 3, 3, 1, 1, 1], k=rng.choice([2, 9, 50])))) for i in range(60)]
+    wanted = [([10 * i, 10 * i + 1], 1, f"d{i % 2}", rng.sample("abcdefghz", 1 + i % 4)) for i in range(40)]
+    lines = spark.createDataFrame([(*line, line[3].split(" ")) for line in lines], "doc string, path string, byte_offset long, line string, words array<string>")
+    wanted = spark.createDataFrame(wanted, "id array<long>, rank int, doc string, terms array<string>")
+    whole = snippets.best_passages(wanted, lines, 4).collect()
+    monkeypatch.setattr(snippets, "WORDS", 200)
+    monkeypatch.setattr(snippets, "SEARCHES", 7)
+    parts = snippets.best_passages(wanted, lines, 4)
+    assert sorted(parts.collect()) == sorted(whole) and len(whole) > 60
